@@ -25,7 +25,7 @@ CSV_WRITE_OPTIONS = {
     "quoteAll": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -56,7 +56,7 @@ def write_parquet(
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as ';'-separated text with one header line, replacing earlier output.
 
-    NULL is written as an empty field and empty text as ``""``, so the two stay apart;
+    NULL is written as ``\\N`` and empty text as ``""``, so the two stay apart;
     quotes are doubled, and padding is kept because white-space trimming is off.
     """
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
