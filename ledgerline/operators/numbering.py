@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
+MAX_BUCKETS = 65536
 
 
 def _order(primary: str, secondary: str, tiebreak: Sequence[str]) -> list[Column]:
@@ -35,10 +35,22 @@ def _order(primary: str, secondary: str, tiebreak: Sequence[str]) -> list[Column
     ]
 
 
-def _count_below(values: list, c: Column) -> Column:
-    """Number of ``values`` strictly below ``c`` (values sorted, non-empty)."""
+def _position(values: list, c: Column) -> Column:
+    """``2 * (number of values below c) + (1 if c is one of them)``; values sorted, distinct.
+
+    A two-level search: the first value of each block of about sqrt(m) values picks
+    the block, and only that block is scanned, so a row costs O(sqrt(m)) comparisons
+    instead of O(m) however many bucket bounds there are.
+    """
+    size = max(1, math.isqrt(len(values) - 1) + 1)
+    starts = F.array(*[F.lit(v) for v in values[::size]])
     arr = F.array(*[F.lit(v) for v in values])
-    return F.size(F.filter(arr, lambda x: x < c))
+    block = F.size(F.filter(starts, lambda x: x <= c)) - 1  # -1: below every value
+    first = F.greatest(block, F.lit(0)) * size
+    part = F.slice(arr, first + 1, F.lit(size))
+    below = first + F.size(F.filter(part, lambda x: x < c))
+    hit = F.array_contains(part, c).cast("int")
+    return F.when(block < 0, F.lit(0)).otherwise(2 * below + hit)
 
 
 def number_globally(
@@ -64,16 +76,15 @@ def number_globally(
     target = n / buckets
     p = F.col(primary)
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(primary, fractions, 10000).alias("b")).first()["b"] or []
+    accuracy = max(10_000, 8 * buckets)  # quantile error well below one bucket's share
+    bounds = df.agg(F.percentile_approx(primary, fractions, accuracy).alias("b")).first()["b"] or []
     heavy = (
         df.groupBy(primary).count().where(F.col("count") > target).collect()
     )  # at most n / target = buckets rows
     values = sorted({v for v in bounds if v is not None} | {r[0] for r in heavy if r[0] is not None})
 
     if values:
-        level1 = F.when(p.isNull(), F.lit(-1)).otherwise(
-            2 * _count_below(values, p) + F.array_contains(F.array(*[F.lit(v) for v in values]), p).cast("int")
-        )
+        level1 = F.when(p.isNull(), F.lit(-1)).otherwise(_position(values, p))
     else:
         level1 = F.when(p.isNull(), F.lit(-1)).otherwise(F.lit(0))
     tagged = df.withColumn("_b1", level1)
@@ -85,7 +96,7 @@ def number_globally(
             df.groupBy(F.col(primary).alias("_hk"))
             .agg(
                 F.count("*").alias("_hn"),
-                F.percentile_approx(secondary, sub_fractions, 10000).alias("_hb"),
+                F.percentile_approx(secondary, sub_fractions, max(10_000, 8 * split)).alias("_hb"),
             )
             .where(F.col("_hn") > target)
         )

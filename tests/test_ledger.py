@@ -42,10 +42,13 @@ def test_job_matches_reference_sql(spark, job, sql, folder):
     assert n > 0
 
 
-def test_distributed_numbering_equals_single_window(spark):
+@pytest.mark.parametrize("rows_per_bucket", [700, 40, 5])
+def test_distributed_numbering_equals_single_window(spark, rows_per_bucket):
     ledger = spark.read.parquet(data_dir("odd") + "/ledger_txn.parquet")
     plain = L.ledger_range_numbered(ledger, dt.date(2021, 1, 1), dt.date(2024, 12, 31), rows_per_bucket=10**9)
-    split = L.ledger_range_numbered(ledger, dt.date(2021, 1, 1), dt.date(2024, 12, 31), rows_per_bucket=700)
+    split = L.ledger_range_numbered(
+        ledger, dt.date(2021, 1, 1), dt.date(2024, 12, 31), rows_per_bucket=rows_per_bucket
+    )
     key = ["row_num", "transaction_id_int"]
     assert sorted(plain.select(*key).collect()) == sorted(split.select(*key).collect())
     n = split.count()
@@ -63,6 +66,17 @@ def test_numbering_splits_a_heavy_null_key(spark):
     assert [r.row_num for r in got] == list(range(1, 801))
 
 
+def test_numbering_with_hundreds_of_bucket_bounds(spark):
+    # Made-up rows: 3,000 rows over 1,200 keys with NULLs and a few repeated keys,
+    # cut into buckets of about 4 rows so the bound lookup spans many blocks.
+    rows = [((k * 7919) % 1200 if k % 97 else None, k) for k in range(3000)] + [(5, -k) for k in range(60)]
+    df = spark.createDataFrame(rows, "p long, s long")
+    got = number_globally(df, "p", "s", rows_per_bucket=4).orderBy("row_num").collect()
+    expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1]))
+    assert [(r.p, r.s) for r in got] == expected
+    assert [r.row_num for r in got] == list(range(1, len(rows) + 1))
+
+
 def test_statement_keeps_idle_accounts(spark):
     # Made-up warehouse: one customer, two accounts, only one with a leg in range.
     contractors = spark.createDataFrame(
