@@ -202,13 +202,20 @@ FROM ledger_txn l JOIN acc ON acc.account_id_int = l.account_id_int
 """
 
 
-def account_prefix_activity(ledger: DataFrame, accounts: DataFrame, account_nbr: str) -> DataFrame:
+NUMBERS_PER_CHUNK = 1_000_000
+
+
+def account_prefix_activity(
+    ledger: DataFrame, accounts: DataFrame, account_nbr: str, chunk: int = NUMBERS_PER_CHUNK
+) -> DataFrame:
     """(account, row_n) for every leg of the accounts whose number starts like ``account_nbr``.
 
     Only the account and the number are output, so an account with k legs yields
-    (account, 1..k) whatever the order within it. The rows are generated from counts
-    per (account, day), each day's numbers continuing the newer days' count: a hot
-    account is spread over one task per day instead of one task in total.
+    (account, 1..k) whatever the order within it. The numbers are generated from
+    counts per (account, day), each day's numbers continuing the newer days' count.
+    Each day's range is cut into chunks of at most ``chunk`` numbers and the chunks
+    are shuffled before they are expanded, so a hot account, or a hot day of it, is
+    expanded by many tasks instead of the one that held its window.
     """
     prefix = account_nbr[:5]
     matching = accounts.where(F.substring("account_nbr", 1, 5) == F.lit(prefix)).select("account_id_int")
@@ -222,13 +229,14 @@ def account_prefix_activity(ledger: DataFrame, accounts: DataFrame, account_nbr:
         .orderBy(F.col("transaction_date").desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = per_day.withColumn("_before", F.coalesce(F.sum("_n").over(newer), F.lit(0)))
-    return offsets.select(
-        "account_id_int",
-        F.explode(
-            F.sequence((F.col("_before") + 1).cast("bigint"), (F.col("_before") + F.col("_n")).cast("bigint"))
-        ).alias("row_n"),
-    )
+    offsets = per_day.withColumn("_before", F.coalesce(F.sum("_n").over(newer), F.lit(0)).cast("bigint"))
+    pieces = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / chunk).cast("bigint"))
+    chunks = offsets.select(
+        "account_id_int", "transaction_date", "_before", "_n", F.explode(pieces).alias("_c")
+    ).repartition("account_id_int", "transaction_date", "_c")
+    first = F.col("_before") + F.col("_c") * chunk + 1
+    last = F.least(F.col("_before") + F.col("_n"), first + (chunk - 1))
+    return chunks.select("account_id_int", F.explode(F.sequence(first, last)).alias("row_n"))
 
 
 def account_prefix_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:

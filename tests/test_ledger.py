@@ -119,3 +119,20 @@ def test_features_window_and_nulls(spark):
     con = spark.createDataFrame([], "contractor_id_int long, last_name string, first_name string, middle_name string, birth_date date")
     r = L.account_features(ledger, empty, agr, con).collect()
     assert len(r) == 1 and r[0].balance == 10 and r[0].total_income == 10 and r[0].total_expense is None
+
+
+@pytest.mark.parametrize("chunk", [1, 3, 10**9])
+def test_prefix_activity_numbers_each_account_once_per_leg(spark, chunk):
+    ledger = spark.read.parquet(data_dir("odd") + "/ledger_txn.parquet")
+    accounts = spark.read.parquet(data_dir("odd") + "/bank_accounts.parquet")
+    nbr = accounts.where(F.col("account_nbr").isNotNull()).orderBy("account_id_int").first()["account_nbr"]
+    got = L.account_prefix_activity(ledger, accounts, nbr, chunk=chunk)
+    legs = (
+        ledger.join(accounts.where(F.substring("account_nbr", 1, 5) == nbr[:5]), "account_id_int", "left_semi")
+        .groupBy("account_id_int")
+        .count()
+        .collect()
+    )
+    expected = sorted((r["account_id_int"], n) for r in legs for n in range(1, r["count"] + 1))
+    assert sorted((r["account_id_int"], r["row_n"]) for r in got.collect()) == expected
+    assert expected
