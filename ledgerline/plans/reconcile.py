@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money, normalized_name, signed_amount, utc_date
+from ledgerline.operators.joins import filter_by_keys
 from ledgerline.sources.tables import Warehouse
 
 LEDGER_ORPHAN_LEGS_SQL = """
@@ -24,8 +25,16 @@ WHERE NOT EXISTS (SELECT 1 FROM bank_accounts b WHERE b.account_id_int = l.accou
 
 
 def ledger_orphan_legs(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Legs whose account id is not in the account table; every copy is reported."""
-    return ledger.join(accounts.select("account_id_int"), "account_id_int", "left_anti").select(
+    """Legs whose account id is not in the account table; every copy is reported.
+
+    The unknown ids are found among the ledger's distinct account ids (aggregated
+    inside each task first), so the legs themselves are never shuffled by account,
+    where a clearing account would put a third of them into one task; they are then
+    filtered against the usually small set of unknown ids.
+    """
+    known = accounts.select("account_id_int")
+    unknown = ledger.select("account_id_int").distinct().join(known, "account_id_int", "left_anti")
+    return filter_by_keys(ledger, unknown, "account_id_int").select(
         "transaction_id_int",
         "account_id_int",
         "document_id_int",
