@@ -1,5 +1,6 @@
 """Streaming ledger jobs: month-partitioned load, deduplication, per-account running
-totals, watermarked day totals and a continuously refreshed feature table.
+totals, late-arrival counters, watermarked day totals and a continuously refreshed
+feature table.
 
 Each job has a ``*_stream`` function (streaming DataFrame -> streaming DataFrame) that
 holds the logic, and a ``run_*`` function that runs it over a landing folder until it
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions import MONEY, month_key, signed_amount
 from ledgerline.plans.ledger import FEATURE_COLUMNS, account_features_from
+from ledgerline.plans.reconcile import late_arrival_report
 from ledgerline.sources.tables import LEDGER_TXN
 from ledgerline.streaming.runner import (
     changelog_writer,
@@ -145,6 +147,36 @@ def account_net_flow_table(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(changelog, ["account_id_int"], ["legs", "net"])
 
 
+# --------------------------------------------------------------------------- late arrivals
+
+LATE_ARRIVALS_SCHEMA = T.StructType(
+    [
+        T.StructField("transaction_month", T.StringType(), True),
+        T.StructField("row_count", T.LongType(), True),
+        T.StructField("late_rows", T.LongType(), True),
+        T.StructField("max_delay_days", T.IntegerType(), True),
+    ]
+)
+
+
+def run_ledger_late_arrivals(
+    spark: SparkSession, landing: str, out: str, lateness_days: int = 2, files_per_batch: int | None = None
+) -> DataFrame:
+    """Per booking month, running counts of arrived and late legs and the longest delay,
+    updated as legs land: the batch report's aggregation applied to the stream (update
+    mode: changed months only), so monitoring sees late loads while they run."""
+    use_rocksdb_state(spark)
+    counts = late_arrival_report(landing_stream(spark, landing, LEDGER_TXN, files_per_batch), lateness_days)
+    writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(out))
+    run_until_caught_up(writer, out)
+    return late_arrivals_table(spark, out)
+
+
+def late_arrivals_table(spark: SparkSession, out: str) -> DataFrame:
+    changelog = read_changelog(spark, out, LATE_ARRIVALS_SCHEMA)
+    return latest_per_key(changelog, ["transaction_month"], ["row_count", "late_rows", "max_delay_days"])
+
+
 # --------------------------------------------------------------------------- watermarked day totals
 
 DAY_TOTALS_SCHEMA = T.StructType(
