@@ -189,7 +189,7 @@ CHECK_SCHEMA = T.StructType(
 )
 
 
-def _checks(rule: Rule, as_of: _dt.date | None) -> list[tuple[str, str, Column, Callable[[Column, Column], Column]]]:
+def _rule_checks(rule: Rule, as_of: _dt.date | None) -> list[tuple[str, str, Column, Callable[[Column, Column], Column]]]:
     """(check_type, column text, observed expression, verdict(observed, rows))."""
     t = rule.rule_type
     if t == "empty_check":
@@ -215,7 +215,7 @@ def _checks(rule: Rule, as_of: _dt.date | None) -> list[tuple[str, str, Column,
 
 def check_table(df: DataFrame, table: str, rules: Iterable[Rule], as_of: _dt.date | None = None) -> DataFrame:
     """One row per enabled check of ``table``: observed count and verdict, from one aggregate."""
-    specs = [s for r in rules if r.enabled for s in _checks(r, as_of)]
+    specs = [s for r in rules if r.enabled for s in _rule_checks(r, as_of)]
     if not specs:
         return df.sparkSession.createDataFrame([], CHECK_SCHEMA)
     aggs = [F.count("*").alias("_rows")] + [s[2].cast("bigint").alias(f"_o{i}") for i, s in enumerate(specs)]

@@ -107,7 +107,7 @@ def transaction_type_counts(ledger: DataFrame) -> DataFrame:
 def transaction_type_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse(spark, tables_dir)
     result = transaction_type_counts(wh.table("ledger_txn"))
-    return write_parquet(result, wh.output("transaction_type_counts"))
+    return write_parquet(result, wh.output("transaction_type_counts"), mode="overwrite")
 
 
 # --------------------------------------------------------------------------- Q3
@@ -147,7 +147,7 @@ def ledger_range_numbered_job(spark: SparkSession, tables_dir: str) -> DataFrame
     wh = Warehouse(spark, tables_dir)
     ledger = wh.table("ledger_txn")
     start, end = booking_year_period(ledger)
-    return write_parquet(ledger_range_numbered(ledger, start, end), wh.output("ledger_range_numbered"))
+    return write_parquet(ledger_range_numbered(ledger, start, end), wh.output("ledger_range_numbered"), mode="overwrite")
 
 
 # --------------------------------------------------------------------------- Q4
@@ -187,7 +187,7 @@ def documents_numbered_by_payee_job(spark: SparkSession, tables_dir: str) -> Dat
     docs = wh.table("payment_docs")
     end = docs.agg(F.max("document_date")).first()[0]
     result = documents_numbered_by_payee(docs, _dt.date(end.year, 1, 1), end)
-    return write_parquet(result, wh.output("documents_numbered_by_payee"))
+    return write_parquet(result, wh.output("documents_numbered_by_payee"), mode="overwrite")
 
 
 # --------------------------------------------------------------------------- Q5
@@ -249,7 +249,7 @@ def account_prefix_activity_job(spark: SparkSession, tables_dir: str) -> DataFra
         .first()[0]
     )
     result = account_prefix_activity(wh.table("ledger_txn"), accounts, nbr)
-    return write_parquet(result, wh.output("account_prefix_activity"))
+    return write_parquet(result, wh.output("account_prefix_activity"), mode="overwrite")
 
 
 # --------------------------------------------------------------------------- Q6
@@ -451,7 +451,7 @@ def account_statement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         wh.table("ledger_txn"),
         **statement_defaults(wh),
     )
-    return write_parquet(result, wh.output("account_statement"))
+    return write_parquet(result, wh.output("account_statement"), mode="overwrite")
 
 
 BULK_PARAMS_SQL = """
@@ -648,7 +648,7 @@ def account_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         wh.catalog_table("agreements"),
         wh.catalog_table("contractors"),
     )
-    return write_parquet(result, wh.output("account_features"), compression="zstd")
+    return write_parquet(result, wh.output("account_features"), mode="overwrite", compression="zstd")
 
 
 # --------------------------------------------------------------------------- per-account facts

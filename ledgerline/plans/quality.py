@@ -312,16 +312,20 @@ def payment_reasons(payments: DataFrame) -> DataFrame:
     )
 
 
-def payments_quarantine(payments: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Split the feed into clean and quarantined rows, replace both outputs, return the quarantine.
+def payments_quarantine(
+    payments: DataFrame, clean_path: str, quarantine_path: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """Split the feed into clean and quarantined rows, write both outputs, return the quarantine.
+
+    ``mode="overwrite"`` replaces earlier outputs; by default existing paths are an error.
 
     The marked feed is written once as the quarantine's source of truth is its reasons:
     both outputs are filtered from the same written rows, so they partition the input.
     """
     marked = payment_reasons(payments)
-    staged = write_parquet(marked, quarantine_path + "_staged")
-    write_parquet(staged.where(F.size("reasons") == 0).drop("reasons"), clean_path)
-    return write_parquet(staged.where(F.size("reasons") > 0), quarantine_path)
+    staged = write_parquet(marked, quarantine_path + "_staged", mode)
+    write_parquet(staged.where(F.size("reasons") == 0).drop("reasons"), clean_path, mode)
+    return write_parquet(staged.where(F.size("reasons") > 0), quarantine_path, mode)
 
 
 def payments_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,6 +334,7 @@ def payments_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         wh.table("client_payments"),
         wh.output("payments_quarantine", "clean"),
         wh.output("payments_quarantine", "quarantine"),
+        mode="overwrite",
     )
 
 

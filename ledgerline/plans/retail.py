@@ -81,7 +81,7 @@ def customer_spend(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
 def customer_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse(spark, tables_dir)
     result = customer_spend(wh.table("retail_purchases"), wh.table("shoppers"))
-    return write_parquet(result, wh.output("customer_spend"))
+    return write_parquet(result, wh.output("customer_spend"), mode="overwrite")
 
 
 LOYALTY_METRICS_SQL = """
@@ -172,7 +172,7 @@ def churn_flags(
 def churn_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse(spark, tables_dir)
     result = churn_flags(wh.table("retail_purchases"), wh.table("shoppers"), wh.table("shops"))
-    return write_parquet(result, wh.output("churn_flags"))
+    return write_parquet(result, wh.output("churn_flags"), mode="overwrite")
 
 
 CHURNED_CUSTOMERS_SQL = f"""

@@ -48,7 +48,7 @@ def csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the payment feed as ';'-separated text and return the export read back."""
     wh = Warehouse(spark, tables_dir)
     path = wh.output("csv_export")
-    export_csv(wh.table("client_payments"), path)
+    export_csv(wh.table("client_payments"), path, mode="overwrite")
     return read_csv(spark, path, CLIENT_PAYMENTS)
 
 
@@ -56,7 +56,7 @@ def csv_typed_read_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read an export of the payment feed with the feed's own schema."""
     wh = Warehouse(spark, tables_dir)
     path = wh.output("csv_typed_read", "export")
-    export_csv(wh.table("client_payments"), path)
+    export_csv(wh.table("client_payments"), path, mode="overwrite")
     return read_csv(spark, path, CLIENT_PAYMENTS)
 
 
@@ -100,6 +100,7 @@ def table_transfer_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark.table(f"{source_db}.client_payments"),
         wh.output("transfer_stage"),
         lambda staged: staged.write.mode("append").saveAsTable(target),
+        stage_mode="overwrite",
     )
 
 

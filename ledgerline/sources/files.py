@@ -41,11 +41,15 @@ CSV_READ_OPTIONS = {
 def write_parquet(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: list[str] | None = None,
     compression: str = "zstd",
 ) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the written dataset."""
+    """Write ``df`` as Parquet at ``path`` and return the written dataset.
+
+    By default an existing ``path`` is an error; ``mode="overwrite"`` replaces it and
+    ``"append"`` adds to it.
+    """
     writer = df.write.mode(mode).option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -53,13 +57,16 @@ def write_parquet(
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as ';'-separated text with one header line, replacing earlier output.
+def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as ';'-separated text with one header line.
+
+    ``mode="overwrite"`` replaces an earlier export at ``path``; by default an existing
+    ``path`` is an error.
 
     NULL is written as ``\\N`` and empty text as ``""``, so the two stay apart;
     quotes are doubled, and padding is kept because white-space trimming is off.
     """
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
@@ -73,20 +80,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bo
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def load_ledger_by_month(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
+def load_ledger_by_month(
+    spark: SparkSession, source_path: str, target_path: str, mode: str = "errorifexists"
+) -> DataFrame:
     """Load the ledger into a Parquet dataset partitioned by booking month.
 
     The month is recomputed from ``transaction_date``. The ``rebalance`` hint shuffles
     rows by month and lets adaptive execution split a heavy month over several tasks,
     so each month gets a few large files instead of one file per task and month.
-    Overwrite mode makes a rerun replace the table rather than load it twice.
+    ``mode="overwrite"`` makes a rerun replace the table rather than load it twice; by
+    default an existing target is an error.
     """
     ledger = spark.read.schema(LEDGER_TXN).parquet(source_path)
     columns = ledger.columns
     ledger = ledger.withColumn("transaction_month", month_key("transaction_date"))
     (
         ledger.hint("rebalance", "transaction_month")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("compression", "zstd")
         .partitionBy("transaction_month")
         .parquet(target_path)
@@ -128,6 +138,7 @@ def compact_parquet(
     source_path: str,
     target_path: str,
     target_file_bytes: int = 256 * 1024 * 1024,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Rewrite a Parquet dataset into fewer, larger files with the same rows.
 
@@ -144,5 +155,5 @@ def compact_parquet(
     files = int(layout["files"] or 0)
     total = int(layout["bytes"] or 0)
     wanted = max(1, min(files, -(-total // target_file_bytes)))
-    source.repartition(wanted).write.mode("overwrite").option("compression", "zstd").parquet(target_path)
+    source.repartition(wanted).write.mode(mode).option("compression", "zstd").parquet(target_path)
     return spark.read.schema(source.schema).parquet(target_path)

@@ -71,15 +71,16 @@ def transfer_via_csv(
     stage_path: str,
     load: Callable[[DataFrame], None],
     schema: T.StructType | None = None,
+    stage_mode: str = "errorifexists",
 ) -> DataFrame:
     """Copy a table through a ';'-separated text stage; one row with ``rows_loaded``.
 
-    The stage is overwritten, read back with the source's schema (no type guessing) and
+    The stage is written with ``stage_mode`` (``"overwrite"`` reuses a stage folder), read back with the source's schema (no type guessing) and
     handed to ``load``, which appends it to the target (a catalog or a JDBC table).
     """
     spark = source.sparkSession
     schema = schema or source.schema
-    export_csv(source, stage_path)
+    export_csv(source, stage_path, stage_mode)
     staged = read_csv(spark, stage_path, schema)
     load(staged)
     return spark.createDataFrame([(read_csv(spark, stage_path, schema).count(),)], "rows_loaded bigint")

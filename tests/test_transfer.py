@@ -34,11 +34,22 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     df = spark.createDataFrame(rows, CLIENT_PAYMENTS)
     path = str(tmp_path / "export")
     export_csv(df, path)
-    export_csv(df, path)
+    export_csv(df, path, mode="overwrite")
     back = read_csv(spark, path, CLIENT_PAYMENTS)
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_export_keeps_an_existing_path_unless_told_to_replace(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    df = spark.createDataFrame([(1, 300000000001, Decimal("1.00"), dt.date(2024, 1, 1), "DEBIT")], CLIENT_PAYMENTS)
+    path = str(tmp_path / "export")
+    export_csv(df, path)
+    with pytest.raises(AnalysisException):
+        export_csv(df, path)
+    assert read_csv(spark, path, CLIENT_PAYMENTS).count() == 1
+
+
 def test_csv_read_fails_on_values_that_do_not_fit(spark, tmp_path):
     path = tmp_path / "bad"
     path.mkdir()
