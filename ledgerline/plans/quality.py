@@ -158,8 +158,12 @@ DQ_SUITE_REPORT_SQL = "\nUNION ALL\n".join(
 def dq_suite_report(
     wh: Warehouse, config: Mapping = SUITE_CONFIG, run_time: _dt.datetime = RUN_TIME
 ) -> DataFrame:
-    """Measuring rules over catalog tables; the rows are appended to the report history."""
-    report = run_suite(config, wh.catalog_table, run_time)
+    """Measuring rules over catalog tables; the rows are appended to the report history.
+
+    The report is written once to the job's folder and both the history append and the
+    returned rows read that copy, so the tables are measured once per run.
+    """
+    report = write_parquet(run_suite(config, wh.catalog_table, run_time), wh.output("dq_suite_report"), "overwrite")
     database = wh.register()
     append_report(report, f"{database}.dq_report_history", wh.output("dq_report_history"))
     return report

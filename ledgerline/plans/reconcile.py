@@ -64,10 +64,18 @@ FROM g WHERE g.legs <> 2 OR g.has_null OR g.net <> 0
 
 
 def document_balance_check(ledger: DataFrame, docs: DataFrame) -> DataFrame:
-    """Documents whose distinct legs are not exactly two, carry NULLs or do not net to zero."""
-    legs = ledger.select(
-        "document_id_int", "transaction_id_int", "transaction_amount", "transaction_sign"
-    ).dropDuplicates()
+    """Documents whose distinct legs are not exactly two, carry NULLs or do not net to zero.
+
+    The legs are hash-partitioned by document once; removing repeated legs, the distinct
+    leg count and the per-document sums all group by the document (plus more keys), so
+    they run inside those partitions without another shuffle. A document has two legs,
+    so no partition is hot.
+    """
+    legs = (
+        ledger.select("document_id_int", "transaction_id_int", "transaction_amount", "transaction_sign")
+        .repartition("document_id_int")
+        .dropDuplicates()
+    )
     per_doc = legs.groupBy("document_id_int").agg(
         F.count_distinct("transaction_id_int").alias("legs"),
         money(F.sum(signed_amount())).alias("net"),
