@@ -177,6 +177,56 @@ def late_arrivals_table(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(changelog, ["transaction_month"], ["row_count", "late_rows", "max_delay_days"])
 
 
+# --------------------------------------------------------------------------- counterparty flows
+
+DOCUMENT_CREDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("document_id_int", T.LongType(), True),
+        T.StructField("credited", T.DecimalType(38, 6), True),
+    ]
+)
+
+
+def document_credit_stream(ledger: DataFrame) -> DataFrame:
+    """Credited amount per document from the credit legs seen so far, each leg once.
+
+    Deduplication keeps every credit leg's id in the state store, and the per-document
+    sum is a running aggregation (update mode: changed documents only). A document has
+    two legs, so neither state is skewed.
+    """
+    return (
+        ledger.where(F.col("transaction_sign") == 1)
+        .select("document_id_int", "transaction_id_int", "transaction_amount")
+        .dropDuplicates(["transaction_id_int"])
+        .groupBy("document_id_int")
+        .agg(F.sum("transaction_amount").cast("decimal(38,6)").alias("credited"))
+    )
+
+
+def run_counterparty_flows(
+    spark: SparkSession, landing: str, out: str, docs: DataFrame, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep per-document credited amounts current as legs land; return the payer-to-payee
+    flows over everything that has landed (documents and credited money per pair)."""
+    use_rocksdb_state(spark)
+    credits = document_credit_stream(landing_stream(spark, landing, LEDGER_TXN, files_per_batch))
+    writer = credits.writeStream.outputMode("update").foreachBatch(changelog_writer(out))
+    run_until_caught_up(writer, out)
+    return counterparty_flows_table(spark, out, docs)
+
+
+def counterparty_flows_table(spark: SparkSession, out: str, docs: DataFrame) -> DataFrame:
+    """Latest credited amount per document, joined with its payer and payee and summed
+    per pair; documents without a payment document are left out, as in the batch job."""
+    per_doc = latest_per_key(read_changelog(spark, out, DOCUMENT_CREDIT_SCHEMA), ["document_id_int"], ["credited"])
+    return (
+        docs.select("document_id_int", "payer_contractor_id_int", "payee_contractor_id_int")
+        .join(per_doc, "document_id_int")
+        .groupBy("payer_contractor_id_int", "payee_contractor_id_int")
+        .agg(F.count("*").alias("documents"), F.sum("credited").cast(MONEY).alias("amount"))
+    )
+
+
 # --------------------------------------------------------------------------- watermarked day totals
 
 DAY_TOTALS_SCHEMA = T.StructType(
