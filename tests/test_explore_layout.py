@@ -179,3 +179,21 @@ def test_compaction_reduces_small_files(spark, tmp_path):
     out = compact_parquet(spark, src, dst)
     assert file_layout(spark, dst).first().data_files < file_layout(spark, src).first().data_files
     assert out.count() == spark.read.parquet(src).count()
+
+
+def test_cardinality_estimate_over_many_column_types(spark):
+    from ledgerline.operators.profile import approx_distinct_counts
+
+    # Made-up rows: 20,000 distinct values per column, each repeated, plus NULLs.
+    df = spark.range(60_000).select(
+        (F.col("id") % 20_000).alias("n"),
+        (F.col("id") % 20_000).cast("int").alias("i"),
+        F.date_add(F.lit("2000-01-01").cast("date"), (F.col("id") % 20_000).cast("int")).alias("d"),
+        F.timestamp_seconds(F.col("id") % 20_000).alias("ts"),
+        ((F.col("id") % 20_000) / 100).cast("decimal(12,2)").alias("dec"),
+        F.when(F.col("id") % 7 == 0, None).otherwise((F.col("id") % 20_000).cast("string")).alias("s"),
+    )
+    exact = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).first().asDict()
+    got = {r["column"]: r["approx_distinct"] for r in approx_distinct_counts(df, df.columns).collect()}
+    for c in df.columns:
+        assert abs(got[c] - exact[c]) <= 0.05 * exact[c], (c, got[c], exact[c])
