@@ -85,6 +85,17 @@ def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     return mix(np.add.reduceat(terms, edges)[::2] * inverse[begin] + (end - begin).astype(np.uint64))
 
 
+class SpanHasher:
+    """``span_hashes`` for spans of one length that may overlap, from running sums."""
+
+    def __init__(self, data: np.ndarray):
+        power, self.inverse = _powers(1 << max(10, int(len(data)).bit_length()))
+        self.sums = np.append(np.uint64(0), np.cumsum(_BYTE_VALUE[data] * power[: len(data)]))
+
+    def __call__(self, begin: np.ndarray, length: int) -> np.ndarray:
+        return mix((self.sums[begin + length] - self.sums[begin]) * self.inverse[begin] + np.uint64(length))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column without nulls, and where each text begins and ends."""
     wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
