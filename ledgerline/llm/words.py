@@ -20,6 +20,8 @@ WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 _SOLID = np.ones(256, bool)
 _SOLID[list(WHITE_SPACE)] = False
+#: Bytes of letters and digits; every byte of a non-ASCII letter counts as one.
+LETTERS = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BASE = 0x9E3779B97F4A7C15
@@ -106,10 +108,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Lower-cased words of each text; nulls count as empty."""
+def split_words(texts: pa.Array, within: np.ndarray = _SOLID) -> Words:
+    """Lower-cased words of each text; nulls count as empty. ``within`` tells which bytes
+    belong to words."""
     raw, offsets = text_bytes(texts.fill_null("") if texts.null_count else texts)
-    solid = _SOLID[raw]
+    solid = within[raw]
     first = np.zeros(len(raw) + 1, bool)
     first[offsets] = True
     joined = solid[1:] & solid[:-1] & ~first[1:-1]
@@ -120,7 +123,7 @@ def split_words(texts: pa.Array) -> Words:
     begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     starts = np.zeros(len(begin) + 1, np.int64)
     np.cumsum(end - begin, out=starts[1:])
-    return Words(_LOWER[raw][_SOLID[raw]], starts, np.searchsorted(begin, offsets))
+    return Words(_LOWER[raw][within[raw]], starts, np.searchsorted(begin, offsets))
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
