@@ -4,15 +4,60 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import encode_documents
 from ledgerline.llm.exact_duplicates import exact_duplicates
+from ledgerline.llm.lattice import score_documents
+from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import near_duplicates
+from ledgerline.llm.repeated_runs import remove_repeated_runs
+from ledgerline.llm.toxicity import REJECTED_FROM, Toxicity, fit_toxicity, score_toxicity
 from ledgerline.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "byte_bpe_50k.tiktoken"
+
+
+def vocabulary_path(name: str = VOCABULARY_FILE) -> str:
+    """File in the folder of tokenizer vocabularies, which TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def in_fold(modulus: int) -> Column:
+    """Whether a document is held out from training: a checksum of its id decides."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(modulus)) == 2
+
+
+def fitted_toxicity(spark: SparkSession, tables_dir: str) -> Toxicity:
+    """Toxicity model of the labelled documents, without the held-out quarter."""
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~in_fold(4))
+    return fit_toxicity(read_table(spark, tables_dir, "documents"), labels)
+
+
+def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of being toxic and toxic passages of every document."""
+    scored = score_toxicity(read_table(spark, tables_dir, "documents"), fitted_toxicity(spark, tables_dir))
+    predicted = (F.col("score") >= REJECTED_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(4).alias("held_out"), "score", predicted, "passages")
+
+
+def likelihood_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, learnt without a held-out seventh."""
+    documents = read_table(spark, tables_dir, "documents").withColumn("held_out", in_fold(7))
+    return score_documents(documents, "held_out", vocabulary_path(PIECES_FILE))
+
+
+def repeated_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages that earlier ones have."""
+    return remove_repeated_runs(read_table(spark, tables_dir, "documents"))
+
+
+def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents to read in which pass, so that small sources weigh more."""
+    mixed = mix_sources(read_table(spark, tables_dir, "documents"))
+    return mixed.select("doc_id", "source", "lang", "n_chars", "pass", "place")
 
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,8 +72,7 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the decoded text."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    encoded = encode_documents(read_table(spark, tables_dir, "documents"), vocabulary)
+    encoded = encode_documents(read_table(spark, tables_dir, "documents"), vocabulary_path())
     return encoded.select(
         "doc_id",
         "n_tokens",

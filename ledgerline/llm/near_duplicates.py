@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components, find, union
+from ledgerline.llm.membership import may_hold
 from ledgerline.llm.storage import new_folder, stored
 from ledgerline.llm.words import mix, shingle_sets, slices, split_words
 
@@ -173,7 +174,8 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Dat
         .select(F.col("node").alias("doc_id"), "component", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("col"))
     )
     members = stored(members, f"{folder}/members")
-    cells = texts.join(members.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id", "component", "row", "col"])
+    several = texts.where(may_hold(members.select("doc_id"))(F.col("doc_id")))
+    cells = several.join(members.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id", "component", "row", "col"])
     links = cells.groupBy("component", "row", "col").applyInArrow(lambda cell: _verify(cell, percent), "a long, b long")
     groups = connected_components(links)
     label = F.coalesce("component", "first_id").alias("component_id")

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -195,6 +196,16 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Toxicity:
     return model
 
 
+def judge(model: Toxicity, texts: pa.Array) -> list[tuple[float, list[tuple[int, int, float]]]]:
+    """Probability and significant passages of each text."""
+    words, out = split_words(texts, LETTERS), []
+    for own, length in zip(model.passages(words), np.diff(words.bounds).tolist(), strict=True):
+        found = [(a, b, model.significance(s, length)) for a, b, s in own]
+        found = [x for x in found if x[2] > 0]
+        out.append((model.probability(np.log1p(sum(s for *_, s in found))), found))
+    return out
+
+
 def score_toxicity(documents: DataFrame, model: Toxicity) -> DataFrame:
     """Probability that each document is toxic, and its significant passages.
 
@@ -211,14 +222,24 @@ def score_toxicity(documents: DataFrame, model: Toxicity) -> DataFrame:
         model = shared.value
         for batch in batches:
             for part in slices(batch):
-                words = split_words(part.column("text"), LETTERS)
-                found, scores = [], []
-                for own, length in zip(model.passages(words), np.diff(words.bounds).tolist(), strict=True):
-                    judged = [(a, b, model.significance(s, length)) for a, b, s in own]
-                    found.append([{"first_word": a, "last_word": b, "significance": s} for a, b, s in judged if s > 0])
-                    scores.append(model.probability(np.log1p(sum(s for *_, s in judged))))
+                judged = judge(model, part.column("text"))
+                scores = [p for p, _ in judged]
+                found = [[{"first_word": a, "last_word": b, "significance": s} for a, b, s in x] for _, x in judged]
                 columns = [part.column("doc_id"), pa.array(scores, pa.float64()), pa.array(found, pa.list_(passage))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "passages"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     return texts.mapInArrow(run, "doc_id long, score double, passages array<struct<first_word: long, last_word: long, significance: double>>")
+
+
+def with_toxicity(documents: DataFrame, model: Toxicity, column: str) -> DataFrame:
+    """All rows and columns of ``documents``, with the probability of being toxic in ``column``."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def probability(texts: pd.Series) -> pd.Series:
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+        out = [p for part in slices(batch) for p, _ in judge(shared.value, part.column("text"))]
+        return pd.Series(out, dtype=float)
+
+    return documents.withColumn(column, probability(F.coalesce(F.col("text").cast("string"), F.lit(""))))
