@@ -30,7 +30,7 @@ WORD = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Words whose encoding a task remembers at a time.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 
 def _byte_of_letter() -> dict[str, int]:

@@ -12,6 +12,7 @@ from ledgerline.llm.exact_duplicates import exact_duplicates
 from ledgerline.llm.lattice import score_documents
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import near_duplicates
+from ledgerline.llm.neighbours import nearest_neighbours
 from ledgerline.llm.repeated_runs import remove_repeated_runs
 from ledgerline.llm.toxicity import REJECTED_FROM, Toxicity, fit_toxicity, score_toxicity
 from ledgerline.sources.tables import read_table
@@ -79,3 +80,8 @@ def token_digests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten nearest vectors of every hundredth one."""
+    return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), "vec_id % 100 = 0")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import new_folder, stored
-from ledgerline.llm.words import SLICE_BYTES, WHITE_SPACE, SpanHasher, slices, span_hashes, split_words
+from ledgerline.llm.words import WHITE_SPACE, SpanHasher, slices, span_hashes, split_words
 
 #: Passes over all training words that fit the piece scores.
 PASSES = 2
@@ -186,7 +186,7 @@ def _count_words(classes: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, most=4 * SLICE_BYTES):
+            for part in slices(batch):
                 words = split_words(part.column("text"))
                 if not len(words):
                     continue

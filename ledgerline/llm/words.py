@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 _SOLID = np.ones(256, bool)
@@ -37,9 +37,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64."""
+    """Powers of the hash base and of its inverse modulo 2**64, as many as asked for."""
 
     def series(base: int) -> np.ndarray:
         steps = np.full(n, base, np.uint64)
@@ -49,6 +49,11 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return series(_BASE), series(pow(_BASE, -1, 1 << 64))
 
 
+def _table_size(length: int) -> int:
+    """One size for all ordinary slices, so that a task keeps a single table."""
+    return max(SLICE_BYTES * 5 // 4, 1 << length.bit_length() if length > SLICE_BYTES else 0)
+
+
 @dataclass
 class Words:
     """Words of some texts in order. ``data[starts[i]:starts[i + 1]]`` is word ``i``, and
@@ -79,8 +84,7 @@ def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     """Hash of each non-empty, non-overlapping span of bytes, wherever it lies."""
     if not len(begin):
         return np.zeros(0, np.uint64)
-    size = 1 << max(10, int(len(data)).bit_length())
-    power, inverse = _powers(size)
+    power, inverse = _powers(_table_size(len(data)))
     edges = np.empty(2 * len(begin), np.int64)
     edges[::2], edges[1::2] = begin, end
     terms = np.append(_BYTE_VALUE[data] * power[: len(data)], np.uint64(0))
@@ -91,7 +95,7 @@ class SpanHasher:
     """``span_hashes`` for spans of one length that may overlap, from running sums."""
 
     def __init__(self, data: np.ndarray):
-        power, self.inverse = _powers(1 << max(10, int(len(data)).bit_length()))
+        power, self.inverse = _powers(_table_size(len(data)))
         self.sums = np.append(np.uint64(0), np.cumsum(_BYTE_VALUE[data] * power[: len(data)]))
 
     def __call__(self, begin: np.ndarray, length: int) -> np.ndarray:
