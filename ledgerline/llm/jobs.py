@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import encode_documents
+from ledgerline.llm.captures import archive_and_read
 from ledgerline.llm.exact_duplicates import exact_duplicates
 from ledgerline.llm.lattice import score_documents
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.neighbours import nearest_neighbours
 from ledgerline.llm.repeated_runs import remove_repeated_runs
+from ledgerline.llm.role_repair import repair_roles
 from ledgerline.llm.toxicity import REJECTED_FROM, Toxicity, fit_toxicity, score_toxicity
 from ledgerline.sources.tables import read_table
 
@@ -85,3 +87,14 @@ def token_digests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten nearest vectors of every hundredth one."""
     return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def captures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as it is read back from WARC files through their index."""
+    found = archive_and_read(read_table(spark, tables_dir, "pages"), with_payload=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def role_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation with legal roles, in rendered pieces."""
+    return repair_roles(read_table(spark, tables_dir, "conversations"))
