@@ -39,21 +39,15 @@ COMMON_SHARE = 0.05
 #: Bytes of text in a block of documents.
 BLOCK_BYTES = 12 << 20
 BYTES_AT_ONCE = 1 << 18
-_SLOT_BITS = 22
+_SLOT_BITS = 21
 
 
-class Pieces:
-    """The vocabulary and its log probabilities, for look-up by hash."""
+class PieceTable:
+    """Numbers of the pieces by the hash of their bytes. Only the hashes are sent to tasks."""
 
-    def __init__(self, pieces: list[bytes], log_p: np.ndarray):
-        self.log_p = log_p
-        # Words have no capitals and no white space but the one before them.
-        self.lengths = sorted({len(p) for p in pieces if p == p.lower() and not any(b in p[1:] for b in WHITE_SPACE)})
-        data = np.frombuffer(b"".join(pieces), np.uint8)
-        ends = np.cumsum([len(p) for p in pieces])
-        keys = span_hashes(data, np.append(0, ends[:-1]), ends)
-        # Two pieces per slot; more never meet in practice, and then a larger table is taken.
-        bits = _SLOT_BITS
+    def __init__(self, keys: np.ndarray):
+        # Two pieces per slot; where three would meet, the table is made larger.
+        self.keys, bits = keys, _SLOT_BITS
         while True:
             slot = (keys >> np.uint64(64 - bits)).astype(np.int64)
             order = np.argsort(slot, kind="stable")
@@ -64,13 +58,9 @@ class Pieces:
         self.shift = np.uint64(64 - bits)
         self.table = np.full((1 << bits, 2), -1, np.int32)
         self.table[slot[order], place] = order
-        self.keys = keys
 
-    def with_scores(self, log_p: np.ndarray) -> Pieces:
-        """The same pieces with other log probabilities; the table is shared."""
-        other = copy(self)
-        other.log_p = log_p
-        return other
+    def __reduce__(self):
+        return PieceTable, (self.keys,)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Number of the piece with each hash, or -1."""
@@ -79,6 +69,23 @@ class Pieces:
         return np.where(right[:, 0], found[:, 0], np.where(right[:, 1], found[:, 1], -1))
 
 
+class Pieces:
+    """The vocabulary with log probabilities."""
+
+    def __init__(self, pieces: list[bytes], log_p: np.ndarray):
+        self.log_p = log_p
+        # Words have no capitals and no white space but the one before them.
+        self.lengths = sorted({len(p) for p in pieces if p == p.lower() and not any(b in p[1:] for b in WHITE_SPACE)})
+        ends = np.cumsum([len(p) for p in pieces])
+        self.table = PieceTable(span_hashes(np.frombuffer(b"".join(pieces), np.uint8), np.append(0, ends[:-1]), ends))
+
+    def with_scores(self, log_p: np.ndarray) -> Pieces:
+        """The same pieces with other log probabilities; the table is shared."""
+        other = copy(self)
+        other.log_p = log_p
+        return other
+
+
 @dataclass
 class Lattice:
     """All places where pieces fit into some words.
@@ -104,7 +111,7 @@ class Lattice:
             at = np.flatnonzero(left >= length)
             if not len(at):
                 break
-            piece = pieces.find(hashes(at, length))
+            piece = pieces.table.find(hashes(at, length))
             at, piece = at[piece >= 0], piece[piece >= 0]
             found.append((at + word[at], at + word[at] + length, piece, into[at] + length))
         begin, end, piece, step = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 4
