@@ -37,7 +37,7 @@ DISCOUNT = 0.7
 #: Least share of the training documents for which a language has its own scores.
 COMMON_SHARE = 0.05
 #: Bytes of text in a block of documents.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 28 << 20
 BYTES_AT_ONCE = 1 << 18
 _SLOT_BITS = 21
 
