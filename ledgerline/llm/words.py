@@ -145,6 +145,8 @@ def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES)
         until = min(max(until, at + 1), batch.num_rows)
         yield batch.slice(at, until - at)
         at = until
+    # Python workers live on after their task; they should not keep what batches needed.
+    pa.default_memory_pool().release_unused()
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
