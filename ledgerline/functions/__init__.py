@@ -63,6 +63,10 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / 86400).cast("int"))
 
 
+#: Text that is a decimal number, with an exponent if need be.
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def to_number(c: Column, data_type: T.DataType) -> Column:
     """Convert a value to double the way a forgiving number parser would.
 
@@ -72,7 +76,8 @@ def to_number(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.NumericType):
         value = c.cast("double")
     elif isinstance(data_type, T.StringType):
-        value = F.trim(c).try_cast("double")
+        text = F.trim(c)
+        value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
     else:
         value = F.lit(None).cast("double")
     return F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value)
@@ -86,7 +91,11 @@ def typed_literal(text: str, data_type: T.DataType) -> Column:
     """
     if isinstance(data_type, T.StringType):
         return F.lit(text)
-    return F.lit(text).try_cast(data_type)
+    value = F.lit(text).try_cast(data_type)
+    if isinstance(data_type, T.DecimalType):
+        # A cast rounds to the column's scale; a value that needs more digits is not valid.
+        return F.when(value == F.lit(text).try_cast(T.DecimalType(38, 18)), value)
+    return value
 
 
 def date_lit(value: _dt.date | str) -> Column:

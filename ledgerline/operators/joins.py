@@ -1,30 +1,23 @@
-"""Joins against a key set whose size is only known at run time.
-
-A fact table filtered by a derived key set (orphan accounts, flagged documents) can
-avoid shuffling the facts when the key set is small: every task then probes a
-broadcast copy. Whether it is small is measured, not assumed, and a key set above
-the bound is joined with an ordinary shuffle join instead.
-"""
+"""Joins against a key set whose size is only known at run time."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_KEY_ROWS = 2_000_000  # about 16 MB of bigint keys per executor
+from ledgerline.sources.tables import job_dir
 
 
-def filter_by_keys(
-    facts: DataFrame, keys: DataFrame, key: str, keep: bool = True, max_broadcast_rows: int = BROADCAST_KEY_ROWS
-) -> DataFrame:
+def filter_by_keys(facts: DataFrame, keys: DataFrame, key: str, keep: bool = True) -> DataFrame:
     """Rows of ``facts`` whose ``key`` is (``keep``) or is not among ``keys``'s values.
 
-    NULL matches NULL, so a NULL key is kept exactly when ``keys`` holds a NULL. The
-    key set is checkpointed once (lineage cut, one computation), counted, and
-    broadcast when it has at most ``max_broadcast_rows`` rows.
+    NULL matches NULL, so a NULL key is kept exactly when ``keys`` holds a NULL. The distinct
+    keys are written to the shared folder and read back. Spark then knows their size and
+    broadcasts them if they are small enough for its threshold.
     """
-    distinct = keys.select(F.col(key).alias("_key")).distinct().checkpoint()
-    small = distinct.count() <= max_broadcast_rows
-    side = F.broadcast(distinct) if small else distinct
-    how = "left_semi" if keep else "left_anti"
-    return facts.join(side, facts[key].eqNullSafe(side["_key"]), how)
+    path = job_dir(facts.sparkSession, "keys", uuid.uuid4().hex)
+    keys.select(F.col(key).alias("_key")).distinct().write.parquet(path)
+    side = facts.sparkSession.read.parquet(path)
+    return facts.join(side, facts[key].eqNullSafe(side["_key"]), "left_semi" if keep else "left_anti")

@@ -1,56 +1,27 @@
 """Global row numbering that does not funnel the data through one task.
 
 ``row_number()`` over a window without ``PARTITION BY`` moves every row into a single
-partition. ``number_globally`` gives the same numbers with bounded per-task work:
-
-1. Rows get an order-preserving bucket computed from the data only: ranges of the
-   primary sort key cut at approximate quantiles, with every heavy primary value in a
-   bucket of its own and split again by quantiles of the secondary key. A bucket
-   therefore never holds much more than ``rows_per_bucket`` rows, whatever the skew.
-2. Rows are counted per bucket. That table has at most a few rows per bucket, so its
-   running sum (the first number of each bucket) is cheap and safe to broadcast.
-3. ``row_number()`` runs per bucket and the bucket's offset is added.
-
-Bucket assignment depends only on column values, so the counting pass and the
-numbering pass always agree, unlike partition ids of a sampled range partitioning.
+partition. ``number_globally`` cuts the full sort order into ranges instead, one per task:
+
+1. Rows are range-partitioned on all sort keys and sorted within their partition. A heavy
+   value of the first key is cut by the keys after it.
+2. Rows are written to the shared folder with their partition and their place in it, so
+   that both stay the same whatever is recomputed later.
+3. The number of rows in the partitions before is added. That table has one row per
+   partition, so it is safe to broadcast.
 """
 
 from __future__ import annotations
 
-import math
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 65536
-
+from ledgerline.sources.tables import job_dir
 
-def _order(primary: str, secondary: str, tiebreak: Sequence[str]) -> list[Column]:
-    return [
-        F.col(primary).asc_nulls_first(),
-        F.col(secondary).asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in tiebreak],
-    ]
-
-
-def _position(values: list, c: Column) -> Column:
-    """``2 * (number of values below c) + (1 if c is one of them)``; values sorted, distinct.
-
-    A two-level search: the first value of each block of about sqrt(m) values picks
-    the block, and only that block is scanned, so a row costs O(sqrt(m)) comparisons
-    instead of O(m) however many bucket bounds there are.
-    """
-    size = max(1, math.isqrt(len(values) - 1) + 1)
-    starts = F.array(*[F.lit(v) for v in values[::size]])
-    arr = F.array(*[F.lit(v) for v in values])
-    block = F.size(F.filter(starts, lambda x: x <= c)) - 1  # -1: below every value
-    first = F.greatest(block, F.lit(0)) * size
-    part = F.slice(arr, first + 1, F.lit(size))
-    below = first + F.size(F.filter(part, lambda x: x < c))
-    hit = F.array_contains(part, c).cast("int")
-    return F.when(block < 0, F.lit(0)).otherwise(2 * below + hit)
+_PLACE_BITS = 33  # monotonically_increasing_id() has the partition above these
 
 
 def number_globally(
@@ -59,64 +30,22 @@ def number_globally(
     secondary: str,
     tiebreak: Sequence[str] = (),
     out: str = "row_num",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Append ``out`` = 1..n over ``df`` ordered by primary, secondary, *tiebreak ascending.
 
-    NULL sorts first in every key. The result is a bigint.
+    NULL sorts first in every key. The result is a bigint. ``partitions`` defaults to the
+    session's number of shuffle partitions.
     """
-    order = _order(primary, secondary, tiebreak)
-    n = df.count()
-    buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
-    if buckets == 1:
-        # The count proves the whole input fits one bucket.
-        return df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-
-    target = n / buckets
-    p = F.col(primary)
-    fractions = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, 8 * buckets)  # quantile error well below one bucket's share
-    bounds = df.agg(F.percentile_approx(primary, fractions, accuracy).alias("b")).first()["b"] or []
-    heavy = (
-        df.groupBy(primary).count().where(F.col("count") > target).collect()
-    )  # at most n / target = buckets rows
-    values = sorted({v for v in bounds if v is not None} | {r[0] for r in heavy if r[0] is not None})
-
-    if values:
-        level1 = F.when(p.isNull(), F.lit(-1)).otherwise(_position(values, p))
-    else:
-        level1 = F.when(p.isNull(), F.lit(-1)).otherwise(F.lit(0))
-    tagged = df.withColumn("_b1", level1)
-
-    if heavy:
-        split = min(max_buckets, max(2, math.ceil(max(r["count"] for r in heavy) / target)))
-        sub_fractions = [j / split for j in range(1, split)]
-        heavy_keys = (
-            df.groupBy(F.col(primary).alias("_hk"))
-            .agg(
-                F.count("*").alias("_hn"),
-                F.percentile_approx(secondary, sub_fractions, max(10_000, 8 * split)).alias("_hb"),
-            )
-            .where(F.col("_hn") > target)
-        )
-        tagged = tagged.join(F.broadcast(heavy_keys), p.eqNullSafe(F.col("_hk")), "left")
-        # Rescale so a heavy value gets about count / target sub-buckets, not ``split``.
-        share = F.ceil(F.col("_hn") / F.lit(target))
-        raw = F.size(F.filter(F.col("_hb"), lambda x: x < F.col(secondary)))
-        sub = F.coalesce(F.floor(raw * share / F.lit(split)), F.lit(0))
-        tagged = tagged.withColumn("_sub", sub.cast("long")).drop("_hk", "_hn", "_hb")
-    else:
-        tagged = tagged.withColumn("_sub", F.lit(0).cast("long"))
-
-    counts = tagged.groupBy("_b1", "_sub").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_b1", "_sub").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_b1", "_sub", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    within = Window.partitionBy("_b1", "_sub").orderBy(*order)
-    return (
-        tagged.join(F.broadcast(offsets), ["_b1", "_sub"])
-        .withColumn(out, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
-        .drop("_b1", "_sub", "_offset")
-    )
+    order = [F.col(c).asc_nulls_first() for c in (primary, secondary, *tiebreak)]
+    count = [] if partitions is None else [partitions]
+    ordered = df.repartitionByRange(*count, *order).sortWithinPartitions(*order)
+    path = job_dir(df.sparkSession, "numbering", uuid.uuid4().hex)
+    ordered.withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
+    placed = df.sparkSession.read.parquet(path).withColumn("_range", F.shiftright("_id", _PLACE_BITS))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").agg(F.count("*").alias("_n"))
+    offsets = offsets.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_id").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    numbered = placed.join(F.broadcast(offsets), "_range")
+    return numbered.withColumn(out, (F.col("_offset") + place + 1).cast("bigint")).drop("_range", "_id", "_offset")

@@ -93,7 +93,7 @@ def distinct_with_null(*cols: str) -> Column:
     """Exact distinct values (or value combinations), NULL counted as a value."""
     if len(cols) == 1:
         c = F.col(cols[0])
-        return F.count_distinct(c) + F.max(c.isNull().cast("int"))
+        return F.count_distinct(c) + F.coalesce(F.max(c.isNull().cast("int")), F.lit(0))
     return F.count_distinct(F.struct(*cols))
 
 

@@ -29,7 +29,7 @@ from ledgerline.functions import (
     side_sum,
     signed_amount,
 )
-from ledgerline.operators.numbering import DEFAULT_ROWS_PER_BUCKET, number_globally
+from ledgerline.operators.numbering import number_globally
 from ledgerline.sources.files import scan_ledger_day, write_parquet
 from ledgerline.sources.tables import Warehouse, table_path
 
@@ -128,7 +128,7 @@ def ledger_range_numbered(
     ledger: DataFrame,
     start_date: _dt.date | str,
     end_date: _dt.date | str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Legs booked strictly between the dates, numbered by (date, document, transaction)."""
     start, end = as_date(start_date), as_date(end_date)
@@ -139,7 +139,7 @@ def ledger_range_numbered(
         "document_id_int",
         ["transaction_id_int"],
         out="row_num",
-        rows_per_bucket=rows_per_bucket,
+        partitions=partitions,
     )
 
 
@@ -168,7 +168,7 @@ def documents_numbered_by_payee(
     docs: DataFrame,
     start_date: _dt.date | str,
     end_date: _dt.date | str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Documents dated strictly between the dates, numbered by payee (NULL first), then id."""
     start, end = as_date(start_date), as_date(end_date)
@@ -178,7 +178,7 @@ def documents_numbered_by_payee(
         F.col("document_month").between(m_lo, m_hi) & (d > F.lit(start)) & (d < F.lit(end))
     ).select(*DOCUMENT_COLUMNS_10)
     return number_globally(
-        kept, "payee_contractor_id_int", "document_id_int", out="row_num", rows_per_bucket=rows_per_bucket
+        kept, "payee_contractor_id_int", "document_id_int", out="row_num", partitions=partitions
     )
 
 

@@ -30,7 +30,7 @@ def dedup_purchases(purchases: DataFrame) -> DataFrame:
 
 def cleaned_purchases(purchases: DataFrame) -> DataFrame:
     """Distinct rows, then NULL amount set to 0."""
-    return dedup_purchases(purchases).fillna({"amount": 0.0})
+    return dedup_purchases(purchases).withColumn("amount", F.coalesce("amount", F.lit(0.0)))
 
 
 def customer_attribute(shoppers: DataFrame, attribute: str) -> DataFrame:

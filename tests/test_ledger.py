@@ -42,12 +42,12 @@ def test_job_matches_reference_sql(spark, job, sql, folder):
     assert n > 0
 
 
-@pytest.mark.parametrize("rows_per_bucket", [700, 40, 5])
-def test_distributed_numbering_equals_single_window(spark, rows_per_bucket):
+@pytest.mark.parametrize("partitions", [200, 40, 5])
+def test_distributed_numbering_equals_single_window(spark, partitions):
     ledger = spark.read.parquet(data_dir("odd") + "/ledger_txn.parquet")
-    plain = L.ledger_range_numbered(ledger, dt.date(2021, 1, 1), dt.date(2024, 12, 31), rows_per_bucket=10**9)
+    plain = L.ledger_range_numbered(ledger, dt.date(2021, 1, 1), dt.date(2024, 12, 31), partitions=1)
     split = L.ledger_range_numbered(
-        ledger, dt.date(2021, 1, 1), dt.date(2024, 12, 31), rows_per_bucket=rows_per_bucket
+        ledger, dt.date(2021, 1, 1), dt.date(2024, 12, 31), partitions=partitions
     )
     key = ["row_num", "transaction_id_int"]
     assert sorted(plain.select(*key).collect()) == sorted(split.select(*key).collect())
@@ -60,18 +60,18 @@ def test_numbering_splits_a_heavy_null_key(spark):
     # Made-up rows: one NULL key holds most rows, the rest are spread out.
     rows = [(None, i) for i in range(500)] + [(k % 7, 1000 + k) for k in range(300)]
     df = spark.createDataFrame(rows, "p long, s long")
-    got = number_globally(df, "p", "s", rows_per_bucket=50).orderBy("row_num").collect()
+    got = number_globally(df, "p", "s", partitions=16).orderBy("row_num").collect()
     expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1]))
     assert [(r.p, r.s) for r in got] == expected
     assert [r.row_num for r in got] == list(range(1, 801))
 
 
-def test_numbering_with_hundreds_of_bucket_bounds(spark):
+def test_numbering_over_hundreds_of_ranges(spark):
     # Made-up rows: 3,000 rows over 1,200 keys with NULLs and a few repeated keys,
-    # cut into buckets of about 4 rows so the bound lookup spans many blocks.
+    # cut into ranges of about 10 rows.
     rows = [((k * 7919) % 1200 if k % 97 else None, k) for k in range(3000)] + [(5, -k) for k in range(60)]
     df = spark.createDataFrame(rows, "p long, s long")
-    got = number_globally(df, "p", "s", rows_per_bucket=4).orderBy("row_num").collect()
+    got = number_globally(df, "p", "s", partitions=200).orderBy("row_num").collect()
     expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1]))
     assert [(r.p, r.s) for r in got] == expected
     assert [r.row_num for r in got] == list(range(1, len(rows) + 1))

@@ -86,3 +86,10 @@ def test_quarantine_and_clean_rows_partition_the_feed(spark):
     source = wh.table("client_payments")
     assert quarantined.count() + clean.count() == source.count()
     assert sorted(clean.unionByName(quarantined.drop("reasons")).collect(), key=repr) == sorted(source.collect(), key=repr)
+
+
+def test_checks_on_an_empty_table(spark):
+    from ledgerline.operators.quality import distinct_with_null
+
+    empty = spark.createDataFrame([], "a int, b int")
+    assert tuple(empty.agg(distinct_with_null("a"), distinct_with_null("a", "b")).first()) == (0, 0)

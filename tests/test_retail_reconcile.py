@@ -81,14 +81,13 @@ def test_person_key_ignores_case_padding_and_composition(spark):
     assert got == {1: 3, 2: 3, 4: 3}
 
 
-@pytest.mark.parametrize("max_rows", [0, 10**6])
-def test_key_filter_same_with_or_without_broadcast(spark, max_rows):
+def test_key_filter_matches_null_keys(spark):
     from ledgerline.operators.joins import filter_by_keys
 
     # Made-up rows: NULL keys on both sides and repeated keys among the facts.
     facts = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (3, "e")], "k long, v string")
     keys = spark.createDataFrame([(1,), (1,), (None,), (4,)], "k long")
-    kept = sorted(r["v"] for r in filter_by_keys(facts, keys, "k", True, max_rows).collect())
-    dropped = sorted(r["v"] for r in filter_by_keys(facts, keys, "k", False, max_rows).collect())
+    kept = sorted(r["v"] for r in filter_by_keys(facts, keys, "k", True).collect())
+    dropped = sorted(r["v"] for r in filter_by_keys(facts, keys, "k", False).collect())
     assert kept == ["a", "b", "d"]
     assert dropped == ["c", "e"]
