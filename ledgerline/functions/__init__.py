@@ -98,21 +98,10 @@ def typed_literal(text: str, data_type: T.DataType) -> Column:
     return value
 
 
-def date_lit(value: _dt.date | str) -> Column:
-    if isinstance(value, str):
-        value = _dt.date.fromisoformat(value)
-    return F.lit(value)
-
-
 def month_bounds(start: _dt.date, end: _dt.date) -> tuple[str, str]:
     return start.strftime("%Y-%m"), end.strftime("%Y-%m")
 
 
-def canonical_text(c: Column) -> Column:
-    """Text form of a value: ISO dates and times, decimals with their scale."""
-    return c.cast("string")
-
-
 @F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC normalisation, batch-wise over Arrow."""

@@ -169,11 +169,15 @@ def run_suite(
 
 
 def append_report(report: DataFrame, table_name: str, path: str | None = None) -> None:
-    """Append report rows to a history table (created on first use)."""
-    writer = report.write.mode("append").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table_name)
+    """Append report rows to a history table.
+
+    A table that the catalog does not know yet is created, over ``path`` if given. Rows that
+    earlier applications left in that folder are then part of the table.
+    """
+    spark = report.sparkSession
+    if not spark.catalog.tableExists(table_name):
+        spark.catalog.createTable(table_name, path=path, source="parquet", schema=report.schema)
+    report.select(*spark.table(table_name).columns).write.insertInto(table_name)
 
 
 # ----------------------------------------------------------------- pass-or-fail checks

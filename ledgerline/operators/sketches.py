@@ -2,18 +2,15 @@
 
 * Quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna summary per group,
   merged across tasks); the accuracy parameter bounds the rank error to 1/accuracy.
-* Heavy hitters use the Misra-Gries summary: each task keeps at most ``k`` counters
-  (bounded memory, one pass), and summaries merge by adding counters. Every estimate
-  undercounts by at most ``rows / (k + 1)``, so with ``k = ceil(4 / epsilon)`` the
-  estimated share is within ``epsilon / 4`` of the true share.
+* Heavy hitters use Spark's ``approx_top_k`` (a frequent-items sketch per task, merged at the
+  end). A sketch that tracks ``m`` items is off by at most about ``3.5 / m`` of the rows, so
+  ``m = 8 / epsilon`` keeps estimates within half of ``epsilon``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,50 +29,22 @@ def grouped_quantiles(
     return out.select(group, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(quantiles)])
 
 
-def _misra_gries(key: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch[key].value_counts()
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame(
-            {
-                key: summary.index.astype("int64"),
-                "_count": summary.to_numpy(dtype="int64"),
-                "_rows": 0,
-            }
-        )
-        yield pd.DataFrame({key: pd.Series([None], dtype="Int64"), "_count": [0], "_rows": [rows]})
-
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, key: str, phi: float = 0.01, epsilon: float = 0.001) -> DataFrame:
     """Keys holding at least ``phi`` of the rows, with estimated shares.
 
     Guarantees: every key with share >= phi is reported, no key with share below
-    phi - epsilon is, and each estimate is within epsilon of the true share.
-    Each task holds at most ``ceil(4 / epsilon)`` counters; the merged summary has at
-    most that many rows per task, whatever the number of distinct keys.
+    phi - epsilon is, and each estimate is within epsilon of the true share. NULL keys count
+    as rows but are not reported. One pass fills a sketch of bounded size per task, whatever
+    the number of distinct keys.
     """
-    k = math.ceil(4 / epsilon)
-    summaries = df.select(key).where(F.col(key).isNotNull()).mapInPandas(
-        _misra_gries(key, k), f"{key} long, _count long, _rows long"
-    )
-    merged = summaries.groupBy(key).agg(F.sum("_count").alias("_est"), F.sum("_rows").alias("_rows"))
-    # The row count travels as the summary's NULL-key row; attaching it with a one-row
-    # broadcast lets both branches reuse the same aggregated exchange (one data pass).
-    total = merged.where(F.col(key).isNull()).select(F.lit(1).alias("_j"), F.col("_rows").alias("_total"))
+    tracked = math.ceil(8 / epsilon)
+    # At most 1 / (phi - epsilon) keys can reach the bound; twice that leaves room for estimates.
+    most = math.ceil(2 / (phi - epsilon)) + 1
+    sketch = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(tracked))
+    found = df.agg(F.count("*").alias("_total"), sketch.alias("_top"))
+    share = (F.col("_key.count") / F.col("_total")).cast("double")
     return (
-        merged.where(F.col(key).isNotNull())
-        .withColumn("_j", F.lit(1))
-        .join(F.broadcast(total), "_j")
-        .where(F.col("_est") >= (phi - epsilon / 2) * F.col("_total"))
-        .select(key, (F.col("_est") / F.col("_total")).cast("double").alias("est_share"))
+        found.select("_total", F.explode("_top").alias("_key"))
+        .where(F.col("_key.item").isNotNull() & (share >= phi - epsilon / 2))
+        .select(F.col("_key.item").alias(key), share.alias("est_share"))
     )

@@ -17,6 +17,7 @@ tests compare each job with its statement.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from ledgerline.functions import (
 )
 from ledgerline.operators.numbering import number_globally
 from ledgerline.sources.files import scan_ledger_day, write_parquet
-from ledgerline.sources.tables import Warehouse, table_path
+from ledgerline.sources.tables import Warehouse, job_dir, table_path
 
 LEDGER_COLUMNS_11 = [
     "transaction_id_int",
@@ -220,9 +221,9 @@ def account_prefix_activity(
     prefix = account_nbr[:5]
     matching = accounts.where(F.substring("account_nbr", 1, 5) == F.lit(prefix)).select("account_id_int")
     per_day = (
-        ledger.join(matching, "account_id_int", "left_semi")
-        .groupBy("account_id_int", "transaction_date")
+        ledger.groupBy("account_id_int", "transaction_date")
         .agg(F.count("*").alias("_n"))
+        .join(matching, "account_id_int", "left_semi")
     )
     newer = (
         Window.partitionBy("account_id_int")
@@ -355,6 +356,9 @@ def account_statement(
             "account_type_id_int",
         )
     )
+    # One customer's accounts are few. Read back from storage, their size is known, so Spark
+    # broadcasts them to the ledger scan instead of shuffling a period of legs.
+    owned = write_parquet(owned, job_dir(ledger.sparkSession, "statement_accounts", uuid.uuid4().hex))
     legs = in_period(ledger, tx_start, tx_end, inclusive=True).join(
         owned.select("account_id_int"), "account_id_int", "left_semi"
     )
@@ -808,13 +812,13 @@ SELECT a.contractor_id_int, count(DISTINCT l.account_id_int) AS accounts, count(
 FROM ledger_txn l
 JOIN bank_accounts b ON b.account_id_int = l.account_id_int
 JOIN agreements a ON a.agreement_id_int = b.agreement_id_int
-JOIN contractors c ON c.contractor_id_int = a.contractor_id_int
+WHERE a.contractor_id_int IS NOT NULL
 GROUP BY a.contractor_id_int
 """
 
 
 def contractor_net_position(
-    ledger: DataFrame, accounts: DataFrame, agreements: DataFrame, contractors: DataFrame
+    ledger: DataFrame, accounts: DataFrame, agreements: DataFrame
 ) -> DataFrame:
     per_account = ledger.groupBy("account_id_int").agg(
         F.count("*").alias("_legs"), F.sum(signed_amount()).alias("_net")
@@ -822,7 +826,7 @@ def contractor_net_position(
     owner = (
         accounts.select("account_id_int", "agreement_id_int")
         .join(agreements.select("agreement_id_int", "contractor_id_int"), "agreement_id_int")
-        .join(contractors.select("contractor_id_int"), "contractor_id_int", "left_semi")
+        .where(F.col("contractor_id_int").isNotNull())
     )
     return (
         per_account.join(owner, "account_id_int")
@@ -837,9 +841,7 @@ def contractor_net_position(
 
 def contractor_net_position_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse(spark, tables_dir)
-    return contractor_net_position(
-        wh.table("ledger_txn"), wh.table("bank_accounts"), wh.table("agreements"), wh.table("contractors")
-    )
+    return contractor_net_position(wh.table("ledger_txn"), wh.table("bank_accounts"), wh.table("agreements"))
 
 
 COUNTERPARTY_FLOWS_SQL = """
@@ -951,7 +953,8 @@ def idle_accounts_in_period(
     open_accounts = accounts.where(
         (F.col("start_date") <= F.lit(end)) & (F.col("final_date").isNull() | (F.col("final_date") >= F.lit(start)))
     )
-    active = in_period(ledger, start, end, inclusive=True).select("account_id_int")
+    # Made distinct first, so that a busy account reaches the join as one row.
+    active = in_period(ledger, start, end, inclusive=True).select("account_id_int").distinct()
     return open_accounts.join(active, "account_id_int", "left_anti").select(
         "account_id_int", "account_nbr", "account_type_id_int", "start_date", "final_date"
     )

@@ -149,21 +149,23 @@ DQ_SUITE_REPORT_SQL = "\nUNION ALL\n".join(
 
 
 def dq_suite_report(
-    wh: Warehouse, config: Mapping = SUITE_CONFIG, run_time: _dt.datetime = RUN_TIME
+    wh: Warehouse, config: Mapping = SUITE_CONFIG, run_time: _dt.datetime | None = None
 ) -> DataFrame:
     """Measuring rules over catalog tables; the rows are appended to the report history.
 
     The report is written once to the job's folder and both the history append and the
-    returned rows read that copy, so the tables are measured once per run.
+    returned rows read that copy, so the tables are measured once per run. Rows are
+    stamped with ``run_time``, by default the current time.
     """
+    run_time = run_time or _dt.datetime.now()
     report = write_parquet(run_suite(config, wh.catalog_table, run_time), wh.output("dq_suite_report"), "overwrite")
     database = wh.register()
-    append_report(report, f"{database}.dq_report_history", wh.output("dq_report_history"))
+    append_report(report, f"{database}.dq_report_history", wh.history("dq_report_history"))
     return report
 
 
 def dq_suite_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dq_suite_report(Warehouse(spark, tables_dir))
+    return dq_suite_report(Warehouse(spark, tables_dir), run_time=RUN_TIME)
 
 
 def _check_sql(table: str, check: str, column: str, observed: str, passed: str) -> str:
@@ -210,9 +212,11 @@ FROM c GROUP BY "table"
 
 
 def dq_table_gate(wh: Warehouse, config: Mapping = CHECKS_CONFIG, fail_fast: bool = False) -> DataFrame:
-    verdicts = table_gate(wh.spark, config, wh.catalog_table, AS_OF, fail_fast)
+    """Verdict per table, measured once: the history and the result read the written rows."""
+    measured = table_gate(wh.spark, config, wh.catalog_table, AS_OF, fail_fast)
+    verdicts = write_parquet(measured, wh.output("dq_table_gate"), "overwrite")
     database = wh.register()
-    append_report(verdicts, f"{database}.dq_gate_history", wh.output("dq_gate_history"))
+    append_report(verdicts, f"{database}.dq_gate_history", wh.history("dq_gate_history"))
     return verdicts
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,8 +123,11 @@ def append_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "transaction_amount",
         "transaction_sign",
     )
-    years = [r[0] for r in ledger.select(F.year("transaction_date")).distinct().orderBy(1).collect()]
-    batches = [ledger.where(F.year("transaction_date") == y) for y in years]
-    batches.append(ledger.where(F.col("transaction_date").isNull()))
+    booked = F.col("transaction_date")
+    first, last = ledger.agg(F.min(booked), F.max(booked)).first()
+    years = range(first.year, last.year + 1) if first else []
+    # Date bounds reach the Parquet reader, so a batch skips the row groups of other years.
+    batches = [ledger.where(booked.between(_dt.date(y, 1, 1), _dt.date(y, 12, 31))) for y in years]
+    batches.append(ledger.where(booked.isNull()))
     name = _fresh("ledger_batches")
     return append_batches(batches, f"{database}.{name}", wh.output("append_batches", name))

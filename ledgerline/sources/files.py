@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,21 +63,49 @@ def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     ``mode="overwrite"`` replaces an earlier export at ``path``; by default an existing
     ``path`` is an error.
 
-    NULL is written as ``\\N`` and empty text as ``""``, so the two stay apart;
-    quotes are doubled, and padding is kept because white-space trimming is off.
+    NULL is written as ``\\N`` and empty text as ``""``, so the two stay apart. Text that
+    is itself ``\\N``, with any number of backslashes, gets one more, which
+    :func:`read_csv` takes off. Quotes are doubled, and padding is kept because
+    white-space trimming is off.
     """
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    columns = []
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            value = F.when(value.rlike(r"^\\+N$"), F.concat(F.lit("\\"), value)).otherwise(value)
+        columns.append(value.alias(field.name))
+    df.select(*columns).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def _csv_value(field: T.StructField) -> Column:
+    """The typed value of a column that was read as text or, for most types, as itself."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.StringType):
+        return F.when(value.rlike(r"^\\{2,}N$"), F.substring(value, 2, 2**31 - 1)).otherwise(value)
+    if isinstance(field.dataType, T.DecimalType):
+        # A cast alone would round a value with more digits than the column's scale.
+        fits = value.rlike(rf"^[+-]?\d*\.?\d{{0,{field.dataType.scale}}}0*([eE][+-]?\d+)?$")
+        parsed = F.when(fits, value.try_cast(field.dataType))
+        bad = F.raise_error(F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), value))
+        return F.when(value.isNull() | parsed.isNotNull(), parsed).otherwise(bad.cast(field.dataType))
+    return value
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
     """Read a ';'-separated export with a header using ``schema``; bad values fail the read.
 
+    A decimal with more digits after the point than its column's scale is a bad value too.
+
     ``multiline`` keeps quoted line breaks inside values; it stops Spark splitting one
     file between tasks, so turn it off for exports known to have no line breaks.
     """
     options = dict(CSV_READ_OPTIONS)
     options["multiLine"] = "true" if multiline else "false"
-    return spark.read.schema(schema).options(**options).csv(path)
+    as_read = T.StructType(
+        [T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.DecimalType) else f.dataType) for f in schema]
+    )
+    rows = spark.read.schema(as_read).options(**options).csv(path)
+    return rows.select(*[_csv_value(f).alias(f.name) for f in schema])
 
 
 def load_ledger_by_month(
@@ -121,13 +149,14 @@ def scan_ledger_day(spark: SparkSession, path: str, day: _dt.date | str) -> Data
 def file_layout(spark: SparkSession, path: str) -> DataFrame:
     """Data files, rows and planned scan partitions of a Parquet dataset.
 
-    Files are counted from the ``_metadata`` column of the scan, which only ever sees
-    data files: markers, checksums and hidden files are skipped by the reader.
+    Files are counted from a listing that leaves their content alone, so files without rows
+    count too; markers, checksums and hidden files are skipped by the reader.
     """
     data = spark.read.parquet(path)
     scan_partitions = data.rdd.getNumPartitions()
-    return data.select("_metadata.file_path").agg(
-        F.count_distinct("file_path").cast("bigint").alias("data_files"),
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").count()
+    return data.agg(
+        F.lit(files).cast("bigint").alias("data_files"),
         F.count("*").cast("bigint").alias("row_count"),
         F.lit(scan_partitions).cast("bigint").alias("scan_partitions"),
     )

@@ -149,6 +149,10 @@ class Warehouse:
     def output(self, *parts: str) -> str:
         return job_dir(self.spark, *parts)
 
+    def history(self, name: str) -> str:
+        """Folder of a history table: the same for every application that uses these tables."""
+        return "/".join([work_root(self.spark), "ledgerline", "history", self.database, name])
+
     def register(self, *names: str) -> str:
         """Register ``names`` as external catalog tables; returns the database name."""
         spark = self.spark

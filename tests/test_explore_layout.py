@@ -197,3 +197,11 @@ def test_cardinality_estimate_over_many_column_types(spark):
     got = {r["column"]: r["approx_distinct"] for r in approx_distinct_counts(df, df.columns).collect()}
     for c in df.columns:
         assert abs(got[c] - exact[c]) <= 0.05 * exact[c], (c, got[c], exact[c])
+
+
+def test_layout_counts_files_without_rows(spark, tmp_path):
+    from ledgerline.sources.files import file_layout
+
+    path = str(tmp_path / "empty")
+    spark.range(0).coalesce(1).write.parquet(path)
+    assert file_layout(spark, path).first()[:2] == (1, 0)

@@ -1,6 +1,7 @@
 """Quality rules: reference statements on the tables and hand-worked edge cases."""
 
 import datetime as dt
+import uuid
 
 import pytest
 
@@ -93,3 +94,13 @@ def test_checks_on_an_empty_table(spark):
 
     empty = spark.createDataFrame([], "a int, b int")
     assert tuple(empty.agg(distinct_with_null("a"), distinct_with_null("a", "b")).first()) == (0, 0)
+
+
+def test_history_outlives_the_catalog_that_wrote_it(spark, tmp_path):
+    name, path = f"history_{uuid.uuid4().hex[:8]}", str(tmp_path / "history")
+    report = spark.createDataFrame([("t", 1)], "name string, n int")
+    Q.append_report(report, name, path)
+    # Another application starts with a catalog that does not know the table.
+    spark.sql(f"DROP TABLE {name}")
+    Q.append_report(report, name, path)
+    assert [tuple(r) for r in spark.table(name).collect()] == [("t", 1), ("t", 1)]

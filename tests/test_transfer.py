@@ -1,11 +1,14 @@
 """Transfer jobs: catalog reads, CSV round trips, typed inserts, staged copies and batches."""
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import types as T
 
 from ledgerline.plans import transfer as TR
+from ledgerline.sources.catalog import ensure_typed_table, insert_by_position
 from ledgerline.sources.files import export_csv, read_csv
 from ledgerline.sources.tables import CLIENT_PAYMENTS, Warehouse
 from tests.oracle import assert_same_rows, data_dir
@@ -75,3 +78,31 @@ def test_transfer_rerun_appends_again(spark):
     assert TR.table_transfer_csv_job(spark, tables).first().rows_loaded == n
     assert TR.table_transfer_csv_job(spark, tables).first().rows_loaded == n
     assert spark.table(f"{wh.database}_target.client_payments").count() == before + 2 * n
+
+
+def test_csv_keeps_text_that_looks_like_null(spark, tmp_path):
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("text", T.StringType())])
+    rows = [(1, None), (2, ""), (3, "\\N"), (4, "\\\\N"), (5, "N"), (6, "\\"), (7, ' "q";\n ')]
+    path = str(tmp_path / "nulls")
+    export_csv(spark.createDataFrame(rows, schema), path)
+    assert sorted(tuple(r) for r in read_csv(spark, path, schema).collect()) == rows
+
+
+@pytest.mark.parametrize("text,ok", [("1.00", True), ("-1.5", True), ("2.5000", True), ("1.005", False), ("1O", False)])
+def test_csv_decimals_must_fit_their_scale(spark, tmp_path, text, ok):
+    (tmp_path / "amounts.csv").write_text(f"amount\n{text}\n")
+    rows = read_csv(spark, str(tmp_path), T.StructType([T.StructField("amount", T.DecimalType(18, 2))]))
+    if ok:
+        assert float(rows.first()[0]) == float(text)
+    else:
+        with pytest.raises(Exception):
+            rows.collect()
+
+
+def test_typed_insert_casts_each_value(spark):
+    name = f"typed_{uuid.uuid4().hex[:8]}"
+    ensure_typed_table(spark, name, "a BIGINT, b DATE")
+    insert_by_position(spark.createDataFrame([("5", "2024-02-29")], "x string, y string"), name)
+    assert [tuple(r) for r in spark.table(name).collect()] == [(5, dt.date(2024, 2, 29))]
+    with pytest.raises(Exception):
+        insert_by_position(spark.createDataFrame([("five", "2024-02-29")], "x string, y string"), name)
