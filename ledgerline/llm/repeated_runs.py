@@ -1,14 +1,14 @@
 """Runs of text that repeat earlier ones, found by winnowing over line hashes.
 
 Passages are copied into other texts without regard to their line breaks. So lines are cut
-anew: every word begins a line of ``LINE_WORDS`` words. Of each window of ``WINDOW`` lines
-the one with the smallest hash is a fingerprint. Two texts that share ``LINE_WORDS +
-WINDOW - 1`` words in a row therefore share a fingerprint at the same place in them.
-
-The first place of every fingerprint, by document and position, is its original. Later
-ones are repeats. At the ends of a repeated run the words next to the fingerprint are
-compared with those next to the original, which extends the run to its true ends. Runs of
-``LEAST_WORDS`` words or more are deleted from the later text.
+anew: every word begins a line of ``LINE_WORDS`` words. Of each window of ``WINDOW`` lines,
+which is ``LEAST_WORDS`` words long, the one with the smallest hash is the fingerprint. Equal
+windows have equal fingerprints, so only windows whose fingerprint comes again can repeat.
+
+A word is deleted if it lies in a window that also begins at an earlier place, by document and
+position. Neighbouring windows with the same fingerprint are a stretch. Stretches are looked up
+as a whole first. That settles the inside of copied passages. Where a fingerprint has
+different words around it, the windows of each such stretch are looked up one by one.
 """
 
 from __future__ import annotations
@@ -17,16 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.membership import may_hold
 from ledgerline.llm.storage import new_folder, stored
-from ledgerline.llm.words import WHITE_SPACE, shingles, slices, split_words, text_bytes
+from ledgerline.llm.words import WHITE_SPACE, Words, mix, shingles, slices, split_words, text_bytes
 
 LINE_WORDS = 25
 WINDOW = 26
 LEAST_WORDS = LINE_WORDS + WINDOW - 1
+_FACTOR = np.uint64(0xD1342543DE82EF95)
 
 
 def fingerprints(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -49,77 +50,90 @@ def fingerprints(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.concatenate(chosen)
 
 
+def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all lines of texts that have at least one window, and the text of each."""
+    hashes, text = shingles(words, LINE_WORDS)
+    whole = np.diff(words.bounds)[text] >= LEAST_WORDS
+    return hashes[whole], text[whole]
+
+
+def _window_hashes(lines: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hash of the window that begins with each line ``first``, from the lines it consists of."""
+    return mix(lines[first] * _FACTOR + lines[first + LEAST_WORDS - LINE_WORDS])
+
+
+def stretches(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints, and the first and last window that each is the fingerprint of.
+
+    Every text must have a window at least.
+    """
+    at = fingerprints(hashes, text)
+    if not len(at):
+        return at, at, at
+    new = np.append(True, text[at[1:]] != text[at[:-1]])
+    # A fingerprint takes over when it comes into the window or when the one before leaves it.
+    enters = np.append(True, hashes[at[1:]] <= hashes[at[:-1]])
+    low = np.where(enters, at - WINDOW + 1, np.append(0, at[:-1] + 1))
+    low[new] = np.searchsorted(text, text[at[new]])
+    high = np.append(low[1:] - 1, 0)
+    last = np.append(new[1:], True)
+    high[last] = np.searchsorted(text, text[at[last]], side="right") - WINDOW
+    return at, low, high
+
+
 def _winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            words = split_words(part.column("text"))
-            hashes, text = shingles(words, LINE_WORDS)
-            whole = np.diff(words.bounds)[text] >= LINE_WORDS
-            hashes, text = hashes[whole], text[whole]
-            at = fingerprints(hashes, text)
+            hashes, text = _lines(split_words(part.column("text")))
+            at, low, high = stretches(hashes, text)
+            # The first and last window overlap, so they hold all words of the stretch.
+            whole = mix(_window_hashes(hashes, low) * _FACTOR + _window_hashes(hashes, high) + (high - low).astype(np.uint64))
             first = np.searchsorted(text, text[at])
-            columns = [pa.array(hashes[at].view(np.int64)), part.column("doc_id").take(pa.array(text[at])), pa.array((at - first).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["line", "doc_id", "place"])
+            columns = [pa.array(hashes[at].view(np.int64)), pa.array(whole.view(np.int64)), part.column("doc_id").take(pa.array(text[at]))]
+            columns += [pa.array((x - first).astype(np.int32)) for x in (low, high)]
+            yield pa.RecordBatch.from_arrays(columns, ["line", "hash", "doc_id", "low", "high"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the words before and after each asked-for line of a document."""
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the asked-for stretches of a document."""
     for batch in batches:
         for part in slices(batch):
-            words = split_words(part.column("text"))
-            hashes = words.hashes().astype("<u4")
-            out = []
-            for number, low, high, places in zip(part.column("doc_id").to_pylist(), words.bounds[:-1], words.bounds[1:], part.column("places").to_pylist(), strict=True):
-                for place in places:
-                    at = low + place
-                    before, after = hashes[max(low, at - WINDOW) : at], hashes[at + LINE_WORDS : min(high, at + LINE_WORDS + WINDOW)]
-                    out.append((number, place, before.tobytes(), after.tobytes()))
-            kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-            columns = [pa.array([r[k] for r in out], kind) for k, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays(columns, ["first_id", "first_place", "before", "after"])
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> int:
-    """Number of equal items at the beginning of both arrays."""
-    most = min(len(a), len(b))
-    differ = np.flatnonzero(a[:most] != b[:most])
-    return int(differ[0]) if len(differ) else most
-
-
-def _runs(hashes: np.ndarray, repeats: list[dict]) -> list[tuple[int, int]]:
+            hashes, text = _lines(split_words(part.column("text")))
+            asked = part.column("stretches")
+            owner = np.repeat(np.arange(len(asked)), asked.value_lengths().to_numpy())
+            low, high = (asked.flatten().field(k).to_numpy() for k in ("low", "high"))
+            size = high - low + 1
+            place = np.repeat(low - np.append(0, np.cumsum(size)[:-1]), size) + np.arange(size.sum())
+            owner = np.repeat(owner, size)
+            value = _window_hashes(hashes, np.searchsorted(text, owner) + place)
+            place = pa.array(place.astype(np.int32))
+            columns = [pa.array(value.view(np.int64)), part.column("doc_id").take(pa.array(owner)), place, place]
+            yield pa.RecordBatch.from_arrays(columns, ["hash", "doc_id", "low", "high"])
+
+
+def _runs(repeats: list[dict]) -> list[tuple[int, int]]:
     """Repeated runs of a text's words, as first word and the one after the last."""
-    covers = []
-    for repeat in repeats:
-        low, high = repeat["place"], repeat["place"] + LINE_WORDS
-        if repeat["before"]:
-            low -= _common(hashes[:low][::-1], np.frombuffer(repeat["before"], "<u4")[::-1])
-        if repeat["after"]:
-            high += _common(hashes[high:], np.frombuffer(repeat["after"], "<u4"))
-        covers.append((low, high))
     runs: list[tuple[int, int]] = []
-    for low, high in sorted(covers):
-        # Fingerprints of one run leave at most one word between their lines.
-        if runs and low <= runs[-1][1] + 1:
+    for low, high in sorted((r["low"], r["high"] + LEAST_WORDS) for r in repeats):
+        if runs and low <= runs[-1][1]:
             runs[-1] = (runs[-1][0], max(runs[-1][1], high))
         else:
             runs.append((low, high))
-    return [run for run in runs if run[1] - run[0] >= LEAST_WORDS]
+    return runs
 
 
 def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             words = split_words(part.column("text"))
-            hashes = words.hashes().astype("<u4")
             raw, offsets = text_bytes(part.column("text"))
             solid = ~np.isin(raw, WHITE_SPACE)
             texts, removed = [], []
             for k, repeats in enumerate(part.column("repeats").to_pylist()):
-                low, high = words.bounds[k], words.bounds[k + 1]
                 body, own = raw[offsets[k] : offsets[k + 1]], solid[offsets[k] : offsets[k + 1]]
                 begins = np.append(np.flatnonzero(own & ~np.append(False, own[:-1])), len(body))
                 kept, count = np.ones(len(body), bool), 0
-                for a, b in _runs(hashes[low:high], repeats):
+                for a, b in _runs(repeats):
                     kept[begins[a] : begins[b]] = False
                     count += b - a
                 texts.append(body[kept].tobytes().decode())
@@ -129,30 +143,34 @@ def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.append_column("removed_words", pa.array(removed, pa.int64()))
 
 
+def _first_places(places: DataFrame, *keys: str) -> DataFrame:
+    """The first of all places with equal keys, by document and position."""
+    first = places.groupBy(*keys).agg(F.min(F.struct("doc_id", "low", "high")).alias("first"))
+    return first.select(*keys, "first.*")
+
+
 def find_repeats(texts: DataFrame, folder: str) -> DataFrame:
-    """Fingerprints of each document that repeat earlier ones: ``doc_id`` and ``repeats``.
+    """Windows of each document that repeat earlier ones: ``doc_id`` and ``repeats``, which
+    has the first and last window of each series as ``low`` and ``high``.
 
-    ``before`` and ``after`` are given where the document's next fingerprint on that side is
-    no repeat; there the run may go on for less than a window.
+    The bit maps let some fingerprints pass that do not come again. Their windows are looked
+    up like others, so this does not affect the result. Places are told apart by document and
+    position and never joined by hash, so a common passage does not end up in one task.
     """
-    lines = texts.mapInArrow(_winnow, "line long, doc_id long, place int")
-    first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = lines.join(first, "line").where("struct(doc_id, place) != first")
-    later = later.select("doc_id", "place", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")).distinct()
-    near = Window.partitionBy("doc_id").orderBy("place")
-    gap = lambda other: F.coalesce(F.abs(F.col("place") - other.over(near)) > WINDOW, F.lit(True))
-    later = stored(later.withColumns({"opens": gap(F.lag("place")), "closes": gap(F.lead("place"))}), f"{folder}/repeats")
-    asked = later.where("opens or closes").select("first_id", "first_place").distinct()
-    places = stored(asked.groupBy(F.col("first_id").alias("doc_id")).agg(F.collect_list("first_place").alias("places")), f"{folder}/places")
-    originals = texts.where(may_hold(places.select("doc_id"))(F.col("doc_id"))).join(places.hint("shuffle_hash"), "doc_id")
-    near_words = originals.mapInArrow(_neighbours, "first_id long, first_place int, before binary, after binary")
-    near_words = near_words.dropDuplicates(["first_id", "first_place"])
-    joined = later.where("opens or closes").join(near_words, ["first_id", "first_place"], "left")
-    ends = joined.select("doc_id", "place", F.when(F.col("opens"), F.col("before")).alias("before"), F.when(F.col("closes"), F.col("after")).alias("after"))
-    nothing = F.lit(None).cast("binary")
-    inner = later.where("not (opens or closes)").select("doc_id", "place", nothing.alias("before"), nothing.alias("after"))
-    every = ends.unionByName(inner).groupBy("doc_id").agg(F.collect_list(F.struct("place", "before", "after")).alias("repeats"))
-    return stored(every, f"{folder}/by-document")
+    place = ["hash", "doc_id", "low"]
+    lines = stored(texts.mapInArrow(_winnow, "line long, hash long, doc_id long, low int, high int"), f"{folder}/lines")
+    again = lines.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line")
+    lines = stored(lines.where(may_hold(again)(F.col("line"))), f"{folder}/shared-lines")
+    first = stored(_first_places(lines, "line", "hash"), f"{folder}/stretches")
+    whole = lines.join(first, place, "left_anti")
+    varied = first.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line")
+    asked = first.where(may_hold(varied)(F.col("line"))).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("stretches"))
+    asked = stored(asked, f"{folder}/asked")
+    some = texts.where(may_hold(asked.select("doc_id"))(F.col("doc_id"))).join(asked.hint("shuffle_hash"), "doc_id")
+    windows = stored(some.mapInArrow(_windows, "hash long, doc_id long, low int, high int"), f"{folder}/windows")
+    single = windows.join(_first_places(windows, "hash"), place, "left_anti")
+    every = whole.select("doc_id", "low", "high").unionByName(single.select("doc_id", "low", "high"))
+    return stored(every.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("repeats")), f"{folder}/by-document")
 
 
 def remove_repeated_runs(documents: DataFrame) -> DataFrame:

@@ -33,6 +33,23 @@ def test_passages_are_cut_out_at_their_ends(spark):
     assert got[103][2] > 29000  # repeats itself
 
 
+def removed(spark, texts):
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    return [r.removed_words for r in remove_repeated_runs(table).orderBy("doc_id").collect()]
+
+
+def test_short_quotes_before_full_copies_do_not_hide_them(spark):
+    draw = random.Random(5)
+    texts, expected = [], []
+    for n in (50, 55, 70):
+        passage = fresh(draw, n)
+        texts += [fresh(draw, 30) + passage[k : k + 40] + fresh(draw, 30) for k in range(0, n - 25, 15)]
+        expected += [0] * (len(texts) - len(expected))
+        texts += [fresh(draw, 20) + passage + fresh(draw, 60) for _ in range(3)]
+        expected += [0, n, n]
+    assert removed(spark, texts) == expected
+
+
 def test_empty_table(spark):
     assert remove_repeated_runs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
