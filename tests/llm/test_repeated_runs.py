@@ -50,6 +50,14 @@ def test_short_quotes_before_full_copies_do_not_hide_them(spark):
     assert removed(spark, texts) == expected
 
 
+def test_short_repeats_side_by_side_stay(spark):
+    draw = random.Random(6)
+    sources = [fresh(draw, 200) for _ in range(20)]
+    joined = [a[50:95] + b[100:145] for a, b in zip(sources[::2], sources[1::2], strict=True)]
+    edited = [s[10:50] + fresh(draw, 1) + s[51:91] for s in sources]
+    assert removed(spark, sources + joined + edited) == [0] * 50
+
+
 def test_empty_table(spark):
     assert remove_repeated_runs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
