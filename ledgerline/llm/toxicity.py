@@ -9,12 +9,16 @@ One linear scan finds all maximal segments of a text whose scores add up to more
 of their parts. How high the best segment of a clean text gets follows an extreme-value
 distribution, which grows with the length of the text. It turns each segment's score into a
 significance. These add up over the text, and a logistic curve makes them a probability.
+
+Passages are searched for with the scores of all words. For the probability a repeated word is
+no further evidence, so there only its first place in a text scores. Both kinds of segments
+have an extreme-value distribution of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -72,15 +76,43 @@ def segments(scores: np.ndarray, drift: float = DRIFT) -> list[tuple[int, int, f
     return [(a, b, up - low) for a, b, low, up in found]
 
 
+def segments_by_text(words: Words, scores: np.ndarray) -> list[list[tuple[int, int, float]]]:
+    return [segments(scores[a:b]) if b > a else [] for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+
+
+def first_places(words: Words, scores: np.ndarray) -> np.ndarray:
+    """Scores in which each toxic word counts at its first place in a text only."""
+    high = np.flatnonzero(scores > 0)
+    whole = span_hashes(words.data, words.starts[high], words.starts[high + 1])
+    _, first = np.unique(mix(whole + words.text_of_word()[high].astype(np.uint64)), return_index=True)
+    scores = scores.copy()
+    scores[np.delete(high, first)] = -DRIFT
+    return scores
+
+
 @dataclass
-class Toxicity:
-    """A fitted model: word scores by key, extreme-value parameters and logistic curve."""
+class BestSegments:
+    """Distribution of the best segment's score in clean texts."""
 
-    keys: np.ndarray
-    scores: np.ndarray
     scale: float = 1.0
     place: float = 0.0
     growth: float = 0.0
+
+    def significance(self, score: float, length: int) -> float:
+        """How far a segment exceeds the best one expected in a clean text of that length,
+        in units of the distribution's scale."""
+        return max(0.0, (score - self.place - self.growth * np.log(max(length, 1))) / self.scale)
+
+
+@dataclass
+class Toxicity:
+    """A fitted model: word scores by key, distributions of the best segments (with all words,
+    and with first places only) and logistic curve."""
+
+    keys: np.ndarray
+    scores: np.ndarray
+    every: BestSegments = field(default_factory=BestSegments)
+    first: BestSegments = field(default_factory=BestSegments)
     slope: float = 0.0
     offset: float = 0.0
 
@@ -94,20 +126,6 @@ class Toxicity:
                 out[known] = self.scores[at[known]] - DRIFT
         return out
 
-    def passages(self, words: Words) -> list[list[tuple[int, int, float]]]:
-        scores = self.word_scores(words)
-        # A repeated word is no further evidence: only its first place in a text scores.
-        high = np.flatnonzero(scores > 0)
-        whole = span_hashes(words.data, words.starts[high], words.starts[high + 1])
-        _, first = np.unique(mix(whole + words.text_of_word()[high].astype(np.uint64)), return_index=True)
-        scores[np.delete(high, first)] = -DRIFT
-        return [segments(scores[a:b]) if b > a else [] for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-
-    def significance(self, score: float, length: int) -> float:
-        """How far a segment exceeds the best one expected in a clean text of that length,
-        in units of the distribution's scale."""
-        return max(0.0, (score - self.place - self.growth * np.log(max(length, 1))) / self.scale)
-
     def probability(self, significance: float) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.offset + self.slope * significance, -500, 500))))
 
@@ -183,27 +201,33 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Toxicity:
         for batch in batches:
             for part in slices(batch):
                 words = split_words(part.column("text"), LETTERS)
-                found = [[s for _, _, s in x] for x in shared.value.passages(words)]
-                columns = [pa.array(found, pa.list_(pa.float64())), pa.array(np.diff(words.bounds)), part.column("toxic")]
-                yield pa.RecordBatch.from_arrays(columns, ["scores", "length", "toxic"])
+                every = shared.value.word_scores(words)
+                best = [max((s for _, _, s in x), default=0.0) for x in segments_by_text(words, every)]
+                found = [[s for _, _, s in x] for x in segments_by_text(words, first_places(words, every))]
+                columns = [pa.array(best, pa.float64()), pa.array(found, pa.list_(pa.float64())), pa.array(np.diff(words.bounds)), part.column("toxic")]
+                yield pa.RecordBatch.from_arrays(columns, ["best", "scores", "length", "toxic"])
 
-    rows = training.mapInArrow(scan, "scores array<double>, length long, toxic int").toPandas()
+    rows = training.mapInArrow(scan, "best double, scores array<double>, length long, toxic int").toPandas()
     length, toxic = np.maximum(rows["length"].to_numpy(float), 1), rows["toxic"].to_numpy(float)
     best = np.array([max(x, default=0.0) for x in rows["scores"]])
-    model.scale, model.place, model.growth = _extreme_values(best[toxic == 0], length[toxic == 0])
-    summed = np.array([sum(model.significance(s, n) for s in x) for x, n in zip(rows["scores"], length, strict=True)])
+    model.every = BestSegments(*_extreme_values(rows["best"].to_numpy(float)[toxic == 0], length[toxic == 0]))
+    model.first = BestSegments(*_extreme_values(best[toxic == 0], length[toxic == 0]))
+    summed = np.array([sum(model.first.significance(s, n) for s in x) for x, n in zip(rows["scores"], length, strict=True)])
     model.slope, model.offset = _logistic(np.log1p(summed), toxic)
     return model
 
 
-def judge(model: Toxicity, texts: pa.Array) -> list[tuple[float, list[tuple[int, int, float]]]]:
-    """Probability and significant passages of each text."""
-    words, out = split_words(texts, LETTERS), []
-    for own, length in zip(model.passages(words), np.diff(words.bounds).tolist(), strict=True):
-        found = [(a, b, model.significance(s, length)) for a, b, s in own]
-        found = [x for x in found if x[2] > 0]
-        out.append((model.probability(np.log1p(sum(s for *_, s in found))), found))
-    return out
+def probabilities(model: Toxicity, words: Words, scores: np.ndarray) -> list[float]:
+    """Probability that each text is toxic, given the scores of its words."""
+    found = zip(segments_by_text(words, first_places(words, scores)), np.diff(words.bounds).tolist(), strict=True)
+    return [model.probability(np.log1p(sum(model.first.significance(s, length) for *_, s in own))) for own, length in found]
+
+
+def passages(model: Toxicity, words: Words, scores: np.ndarray) -> list[list[tuple[int, int, float]]]:
+    """Significant segments of each text, as first word, last word and significance."""
+    found = zip(segments_by_text(words, scores), np.diff(words.bounds).tolist(), strict=True)
+    judged = [[(a, b, model.every.significance(s, length)) for a, b, s in own] for own, length in found]
+    return [[x for x in own if x[2] > 0] for own in judged]
 
 
 def score_toxicity(documents: DataFrame, model: Toxicity) -> DataFrame:
@@ -222,10 +246,10 @@ def score_toxicity(documents: DataFrame, model: Toxicity) -> DataFrame:
         model = shared.value
         for batch in batches:
             for part in slices(batch):
-                judged = judge(model, part.column("text"))
-                scores = [p for p, _ in judged]
-                found = [[{"first_word": a, "last_word": b, "significance": s} for a, b, s in x] for _, x in judged]
-                columns = [part.column("doc_id"), pa.array(scores, pa.float64()), pa.array(found, pa.list_(passage))]
+                words = split_words(part.column("text"), LETTERS)
+                scores = model.word_scores(words)
+                found = [[{"first_word": a, "last_word": b, "significance": s} for a, b, s in x] for x in passages(model, words, scores)]
+                columns = [part.column("doc_id"), pa.array(probabilities(model, words, scores), pa.float64()), pa.array(found, pa.list_(passage))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "passages"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -239,7 +263,8 @@ def with_toxicity(documents: DataFrame, model: Toxicity, column: str) -> DataFra
     @F.pandas_udf("double")
     def probability(texts: pd.Series) -> pd.Series:
         batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-        out = [p for part in slices(batch) for p, _ in judge(shared.value, part.column("text"))]
+        every = (split_words(part.column("text"), LETTERS) for part in slices(batch))
+        out = [p for words in every for p in probabilities(shared.value, words, shared.value.word_scores(words))]
         return pd.Series(out, dtype=float)
 
     return documents.withColumn(column, probability(F.coalesce(F.col("text").cast("string"), F.lit(""))))

@@ -44,6 +44,19 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert scores[9002].score >= REJECTED_FROM and scores[9002].passages and scores[9001].score < REJECTED_FROM
 
 
+def test_a_second_copy_of_a_passage_is_found_too(spark):
+    draw = random.Random(3)
+    rows = [(k, made_up(draw, k % 5 == 0)) for k in range(1000)]
+    insults = "grobble grobblest grobbling grobblely grobbleed grobblening"  # invented
+    clean = " ".join(made_up(draw, False) for _ in range(3))
+    rows.append((5000, f"{insults} {clean} {insults}"))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(1000)], "doc_id long, toxic int")
+    found = score_toxicity(documents, fit_toxicity(documents, labels)).where("doc_id = 5000").first().passages
+    last = len(rows[-1][1].split()) - 1
+    assert [(p.first_word, p.last_word) for p in found] == [(0, 5), (last - 5, last)]
+
+
 def test_no_documents_or_labels(spark):
     documents = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
