@@ -40,8 +40,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, those of small sources up to three times."""
-    return mix_sources(docs).select(*docs.columns)
+    """All documents in mixed order, those of small sources up to three times."""
+    return mix_sources(docs).repartitionByRange("place").sortWithinPartitions("place").select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

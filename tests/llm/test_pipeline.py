@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerline.llm.mixing import mix_sources
 from ledgerline.sources.tables import read_table
 
 
@@ -19,3 +20,10 @@ def test_stages(spark, tables):
         docs = after
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert encoded.count() == docs.count()
+
+
+def test_mixed_documents_come_in_the_order_of_the_mix(spark):
+    rows = [(k, "four words in here", "large" if k < 2000 else "small") for k in range(2200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    wanted = [r.doc_id for r in mix_sources(docs).orderBy("place").collect()]
+    assert [r.doc_id for r in corpus_pipeline.mixed(spark, docs, "").collect()] == wanted
