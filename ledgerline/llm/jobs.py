@@ -14,6 +14,7 @@ from ledgerline.llm.lattice import score_documents
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.neighbours import nearest_neighbours
+from ledgerline.llm.periodic_runs import periodic_runs
 from ledgerline.llm.repeated_runs import remove_repeated_runs
 from ledgerline.llm.role_repair import repair_roles
 from ledgerline.llm.toxicity import REJECTED_FROM, Toxicity, fit_toxicity, score_toxicity
@@ -98,3 +99,23 @@ def captures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def role_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation with legal roles, in rendered pieces."""
     return repair_roles(read_table(spark, tables_dir, "conversations"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs in every document, the longest one, and digests of all runs
+    and of the text without the repeats."""
+    found = periodic_runs(documents)
+    # The longest run; of equally long ones the first, which also has the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("longest", longest["run"])
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

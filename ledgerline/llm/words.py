@@ -112,9 +112,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, within: np.ndarray = _SOLID) -> Words:
-    """Lower-cased words of each text; nulls count as empty. ``within`` tells which bytes
-    belong to words."""
+def split_words(texts: pa.Array, within: np.ndarray = _SOLID, lower: bool = True) -> Words:
+    """Words of each text, lower-cased unless told otherwise; nulls count as empty.
+    ``within`` tells which bytes belong to words."""
     raw, offsets = text_bytes(texts.fill_null("") if texts.null_count else texts)
     solid = within[raw]
     first = np.zeros(len(raw) + 1, bool)
@@ -127,7 +127,8 @@ def split_words(texts: pa.Array, within: np.ndarray = _SOLID) -> Words:
     begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     starts = np.zeros(len(begin) + 1, np.int64)
     np.cumsum(end - begin, out=starts[1:])
-    return Words(_LOWER[raw][within[raw]], starts, np.searchsorted(begin, offsets))
+    solid = within[raw]
+    return Words(_LOWER[raw][solid] if lower else raw[solid], starts, np.searchsorted(begin, offsets))
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
