@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import encode_documents
 from ledgerline.llm.captures import archive_and_read
+from ledgerline.llm.collocations import collocations
 from ledgerline.llm.exact_duplicates import exact_duplicates
 from ledgerline.llm.lattice import score_documents
 from ledgerline.llm.mixing import mix_sources
@@ -101,6 +102,11 @@ def role_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair_roles(read_table(spark, tables_dir, "conversations"))
 
 
+def collocations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations(read_table(spark, tables_dir, "documents"))
+
+
 def run_digests(documents: DataFrame) -> DataFrame:
     """Number of periodic runs in every document, the longest one, and digests of all runs
     and of the text without the repeats."""

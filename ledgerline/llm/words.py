@@ -56,12 +56,13 @@ def _table_size(length: int) -> int:
 
 @dataclass
 class Words:
-    """Words of some texts in order. ``data[starts[i]:starts[i + 1]]`` is word ``i``, and
-    text ``t`` has the words ``bounds[t]`` to ``bounds[t + 1]``."""
+    """Words of some texts in order. ``data[starts[i]:starts[i + 1]]`` is word ``i``, which
+    began at byte ``places[i]``, and text ``t`` has the words ``bounds[t]`` to ``bounds[t + 1]``."""
 
     data: np.ndarray
     starts: np.ndarray
     bounds: np.ndarray
+    places: np.ndarray
 
     def __len__(self) -> int:
         return len(self.starts) - 1
@@ -128,7 +129,7 @@ def split_words(texts: pa.Array, within: np.ndarray = _SOLID, lower: bool = True
     starts = np.zeros(len(begin) + 1, np.int64)
     np.cumsum(end - begin, out=starts[1:])
     solid = within[raw]
-    return Words(_LOWER[raw][solid] if lower else raw[solid], starts, np.searchsorted(begin, offsets))
+    return Words(_LOWER[raw][solid] if lower else raw[solid], starts, np.searchsorted(begin, offsets), begin)
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
