@@ -12,6 +12,7 @@ from ledgerline.llm.captures import archive_and_read
 from ledgerline.llm.collocations import collocations
 from ledgerline.llm.exact_duplicates import exact_duplicates
 from ledgerline.llm.lattice import score_documents
+from ledgerline.llm.main_text import main_text
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.neighbours import nearest_neighbours
@@ -107,6 +108,12 @@ def collocations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collocations(read_table(spark, tables_dir, "documents"))
 
 
+def main_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article of every web page, and its number of characters."""
+    found = main_text(read_table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def run_digests(documents: DataFrame) -> DataFrame:
     """Number of periodic runs in every document, the longest one, and digests of all runs
     and of the text without the repeats."""
