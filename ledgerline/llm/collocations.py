@@ -27,9 +27,9 @@ TOP = 2000
 #: A longer phrase with this share of a phrase's occurrences stands for it.
 COVERED_PERCENT = 50
 #: Upper bound of the phrases, repeats included, that one partition sums up.
-PARTITION_MASS = 1 << 24
+PARTITION_MASS = 1 << 22
 #: Counters that a task holds before it hands them on.
-TASK_COUNTERS = 1 << 21
+TASK_COUNTERS = 1 << 20
 #: Bits of the map that tells which phrases did not survive: 8 MB at any size of the corpus.
 FILTER_BITS = 1 << 26
 SLICE_BYTES = 1 << 21
@@ -123,15 +123,15 @@ def _partial(partitions: int, most_words: int) -> Callable:
 
 def _merged(threshold: int) -> Callable:
     def run(table: pa.Table) -> pa.Table:
-        blobs = [[np.frombuffer(x, kind) for x in table.column(name).to_pylist()] for name, kind in (("keys", np.uint64), ("counts", np.uint32))]
-        mass = sum(int(x.sum(dtype=np.int64)) for x in blobs[1])
-        summary, waiting, size = Summary(mass // threshold + 1), [], 0
-        for at, keys in enumerate(blobs[0], 1):
-            waiting.append(at - 1)
-            size += len(keys)
-            if size > summary.capacity or at == len(blobs[0]):
-                summary.merge(*(np.concatenate([x[k] for k in waiting]) for x in blobs))
-                waiting, size = [], 0
+        # The bytes are read where they are; only the numbers are put together.
+        keys, counts = (
+            np.concatenate([text_bytes(chunk)[0].view(kind) for chunk in table.column(name).chunks])
+            for name, kind in (("keys", np.uint64), ("counts", np.uint32))
+        )
+        summary = Summary(int(counts.sum(dtype=np.int64)) // threshold + 1)
+        step = max(summary.capacity, TASK_COUNTERS)
+        for at in range(0, len(keys), step):
+            summary.merge(keys[at : at + step], counts[at : at + step].astype(np.int64))
         return pa.table({"phrase_hash": pa.array(summary.at_least(threshold).view(np.int64))})
 
     return run
@@ -189,7 +189,7 @@ def _count_survivors(bits: Callable[[], np.ndarray], most_words: int) -> Callabl
                     sizes = pa.array(np.full(len(first), size, np.int32))
                     held.append((value, count, lang, sizes, phrase_strings(words, first, size)))
                     rows += len(value)
-                if rows > TASK_COUNTERS // 4:
+                if rows > TASK_COUNTERS // 2:
                     yield counted(held)
                     held, rows = [], 0
         if held:
