@@ -59,8 +59,8 @@ def test_trace_equals_a_search_over_single_documents(spark):
     start = dt.date(2023, 1, 1)
     # Made-up documents among few customers, so that there are cycles and long chains.
     documents = [
-        (k, draw.choice([*[None] * 2, *range(1, 25)]), draw.choice([None, *range(1, 25)]), start + dt.timedelta(draw.randint(0, 60)))
-        for k in range(150)
+        (k, draw.choice([*[None] * 2, *range(1, 16)]), draw.choice([None, *range(1, 16)]), start + dt.timedelta(draw.randint(0, 60)))
+        for k in range(300)
     ]
     smaller = searched(documents, 8)
     assert max(smaller.values()) > 2
