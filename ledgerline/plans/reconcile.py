@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import money, normalized_name, signed_amount, utc_date
+from ledgerline.functions import money, month_key, normalized_name, side_sum, signed_amount, utc_date
 from ledgerline.operators.joins import filter_by_keys
 from ledgerline.sources.tables import Warehouse
 
@@ -140,6 +140,56 @@ def late_arrival_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_arrival_report(Warehouse(spark, tables_dir).table("ledger_txn"))
 
 
+CLOSE_DAYS = 2
+
+MONTH_CLOSE_RESTATEMENT_SQL = f"""
+WITH t AS (
+  SELECT transaction_id_int, min(loaded_at) AS arrived, any_value(account_id_int) AS account_id_int,
+         any_value(transaction_date) AS day, min(transaction_amount) AS amount, min(transaction_sign) AS sign
+  FROM ledger_txn GROUP BY transaction_id_int),
+l AS (SELECT *, strftime(day, '%Y-%m') AS booking_month,
+             CAST(timezone('UTC', arrived) AS DATE) > last_day(day) + {CLOSE_DAYS} AS late FROM t)
+SELECT account_id_int, booking_month,
+       coalesce(sum(amount) FILTER (WHERE sign = 1 AND NOT late), 0) AS closed_income,
+       coalesce(sum(amount) FILTER (WHERE sign = -1 AND NOT late), 0) AS closed_expense,
+       coalesce(sum(amount) FILTER (WHERE sign = 1), 0) AS income,
+       coalesce(sum(amount) FILTER (WHERE sign = -1), 0) AS expense, count(*) FILTER (WHERE late) AS late_legs
+FROM l GROUP BY account_id_int, booking_month HAVING count(*) FILTER (WHERE late) > 0
+"""
+
+
+def month_close_restatement(ledger: DataFrame, close_days: int = CLOSE_DAYS) -> DataFrame:
+    """Income and expense of an account's month as known at its close and as known now.
+
+    A month closes ``close_days`` days after its last one, at midnight UTC. A leg that was
+    delivered several times counts once and arrived with its first delivery. Only months with
+    a leg that arrived after the close are returned.
+
+    Legs are gathered by their id first, which spreads them evenly however busy an account is;
+    sums per account and month are then built where the legs are.
+    """
+    same = {"account_id_int": "account_id_int", "transaction_date": "day", "transaction_amount": "amount", "transaction_sign": "sign"}
+    legs = ledger.groupBy("transaction_id_int").agg(
+        F.min("loaded_at").alias("arrived"), *[F.any_value(c).alias(name) for c, name in same.items()]
+    )
+    late = utc_date("arrived") > F.date_add(F.last_day("day"), close_days)
+    legs = legs.select("account_id_int", month_key("day").alias("booking_month"), "amount", "sign", late.alias("late"))
+    in_time = F.when(~F.col("late"), F.col("amount"))
+    months = legs.withColumn("in_time", in_time).groupBy("account_id_int", "booking_month").agg(
+        side_sum(1, "in_time", "sign").alias("closed_income"),
+        side_sum(-1, "in_time", "sign").alias("closed_expense"),
+        side_sum(1, "amount", "sign").alias("income"),
+        side_sum(-1, "amount", "sign").alias("expense"),
+        F.count_if("late").alias("late_legs"),
+    )
+    return months.where("late_legs > 0")
+
+
+def month_close_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts' months that changed after they were closed."""
+    return month_close_restatement(Warehouse(spark, tables_dir).table("ledger_txn"))
+
+
 def _norm_sql(c: str) -> str:
     inner = f"regexp_replace(regexp_replace(nfc_normalize({c}), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
     return f"lower({inner})"

@@ -20,6 +20,7 @@ CASES = [
     (R.document_balance_check_job, R.DOCUMENT_BALANCE_CHECK_SQL),
     (R.ledger_duplicate_deliveries_job, R.LEDGER_DUPLICATE_DELIVERIES_SQL),
     (R.late_arrival_report_job, R.LATE_ARRIVAL_REPORT_SQL),
+    (R.month_close_restatement_job, R.MONTH_CLOSE_RESTATEMENT_SQL),
     (R.duplicate_contractor_persons_job, R.DUPLICATE_CONTRACTOR_PERSONS_SQL),
     (R.agreement_closure_status_job, R.AGREEMENT_CLOSURE_STATUS_SQL),
 ]
@@ -91,3 +92,14 @@ def test_key_filter_matches_null_keys(spark):
     dropped = sorted(r["v"] for r in filter_by_keys(facts, keys, "k", False).collect())
     assert kept == ["a", "b", "d"]
     assert dropped == ["c", "e"]
+
+
+def test_month_is_restated_by_late_legs_only(spark):
+    # Made-up legs: in time on the last day, late, delivered again late, and late without a sign.
+    rows = [(1, 7, "2024-01-31", 10, 1, "2024-02-02 23:59:59"), (2, 7, "2024-01-05", 4, -1, "2024-02-03 00:00:01"),
+            (3, 7, "2024-01-05", 3, -1, "2024-01-06 00:00:00"), (3, 7, "2024-01-05", 3, -1, "2024-03-06 00:00:00"),
+            (4, 7, "2024-01-09", 5, None, "2024-05-01 00:00:00"), (5, 8, "2024-01-09", 5, 1, "2024-01-10 00:00:00")]
+    ledger = spark.createDataFrame(rows, "transaction_id_int long, account_id_int long, day string, amount int, transaction_sign int, at string").selectExpr(
+        "*", "cast(day as date) transaction_date", "cast(amount as decimal(25,6)) transaction_amount", "cast(at as timestamp) loaded_at")
+    assert [tuple(r) for r in R.month_close_restatement(ledger).collect()] == [(7, "2024-01", 10, 3, 10, 7, 2)]
+    assert R.month_close_restatement(ledger, 100).count() == 0
