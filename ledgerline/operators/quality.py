@@ -22,6 +22,7 @@ import datetime as _dt
 import re
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +56,8 @@ class Rule:
     column: str | None = None
     columns: tuple[str, ...] = ()
     expression: str | None = None
-    minimum: float | None = None
-    maximum: float | None = None
+    minimum: float | str | None = None
+    maximum: float | str | None = None
     enabled: bool = True
 
 
@@ -193,7 +194,20 @@ CHECK_SCHEMA = T.StructType(
 )
 
 
-def _rule_checks(rule: Rule, as_of: _dt.date | None) -> list[tuple[str, str, Column, Callable[[Column, Column], Column]]]:
+def _bound(value: float | str, data_type: T.DataType) -> Column:
+    """A configured bound; one given as text is read in the type that it is compared with."""
+    if not isinstance(value, str):
+        return F.lit(value)
+    return F.lit(Decimal(value)) if isinstance(data_type, T.DecimalType) else F.lit(value).cast(data_type)
+
+
+def _outside(value: Column, rule: Rule, data_type: T.DataType) -> Column:
+    """Whether ``value`` is beyond a bound of ``rule``; a missing bound is open."""
+    below = F.lit(False) if rule.minimum is None else value < _bound(rule.minimum, data_type)
+    return below if rule.maximum is None else below | (value > _bound(rule.maximum, data_type))
+
+
+def _rule_checks(rule: Rule, as_of: _dt.date | None, schema: T.StructType) -> list[tuple[str, str, Column, Callable[[Column, Column], Column]]]:
     """(check_type, column text, observed expression, verdict(observed, rows))."""
     t = rule.rule_type
     if t == "empty_check":
@@ -205,11 +219,10 @@ def _rule_checks(rule: Rule, as_of: _dt.date | None) -> list[tuple[str, str, Col
         cols = rule.columns or ((rule.column,) if rule.column else ())
         return [(t, ",".join(cols), distinct_with_null(*cols), lambda o, n: o == n)]
     if t == "cardinality_check":
-        lo, hi = rule.minimum, rule.maximum
-        return [(t, rule.column, distinct_with_null(rule.column), lambda o, n: o.between(F.lit(lo), F.lit(hi)))]
+        counted = distinct_with_null(rule.column)
+        return [(t, rule.column, counted, lambda o, n: ~_outside(o, rule, T.LongType()))]
     if t == "min_max_check":
-        c = F.col(rule.column)
-        outside = c.isNotNull() & ((c < F.lit(rule.minimum)) | (c > F.lit(rule.maximum)))
+        outside = _outside(F.col(rule.column), rule, schema[rule.column].dataType)
         return [(t, rule.column, F.count_if(outside), lambda o, n: o == 0)]
     if t == "custom_rule":
         expr = bind_current_date(rule.expression, as_of)
@@ -219,7 +232,7 @@ def _rule_checks(rule: Rule, as_of: _dt.date | None) -> list[tuple[str, str, Col
 
 def check_table(df: DataFrame, table: str, rules: Iterable[Rule], as_of: _dt.date | None = None) -> DataFrame:
     """One row per enabled check of ``table``: observed count and verdict, from one aggregate."""
-    specs = [s for r in rules if r.enabled for s in _rule_checks(r, as_of)]
+    specs = [s for r in rules if r.enabled for s in _rule_checks(r, as_of, df.schema)]
     if not specs:
         return df.sparkSession.createDataFrame([], CHECK_SCHEMA)
     aggs = [F.count("*").alias("_rows")] + [s[2].cast("bigint").alias(f"_o{i}") for i, s in enumerate(specs)]

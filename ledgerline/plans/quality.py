@@ -9,6 +9,7 @@ Report and verdict rows are appended to history tables in the warehouse database
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,9 @@ from ledgerline.operators.quality import (
     run_suite,
     table_gate,
 )
+from ledgerline.operators.suggestions import suggest_checks
 from ledgerline.sources.files import write_parquet
-from ledgerline.sources.tables import Warehouse
+from ledgerline.sources.tables import SCHEMAS, Warehouse
 
 RUN_TIME = _dt.datetime(2025, 1, 1, 0, 0, 0)
 AS_OF = _dt.date(2025, 1, 1)
@@ -204,6 +206,29 @@ def dq_config_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_checks(CHECKS_CONFIG, wh.catalog_table, AS_OF)
 
 
+def dq_config_suggestions(wh: Warehouse, output_path: str, mode: str = "errorifexists") -> DataFrame:
+    """Propose checks that all tables pass today and write them to ``output_path``.
+
+    The file is one JSON document that ``run_checks`` accepts once it is parsed. The rows returned
+    list its checks: ``table``, ``check_type``, ``column``, ``min`` and ``max``.
+    """
+    config = suggest_checks(wh.table, list(SCHEMAS))
+    document = wh.spark.createDataFrame([(json.dumps(config, indent=1),)], "value string")
+    document.coalesce(1).write.mode(mode).text(output_path)
+    rows = [
+        (table["table_name"], c["type"], c.get("column", "*"), *[None if c.get(b) is None else str(c[b]) for b in ("min", "max")])
+        for table in config["tables"]
+        for c in table["checks"]
+    ]
+    return wh.spark.createDataFrame(rows, "table string, check_type string, column string, min string, max string")
+
+
+def dq_config_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality config of the whole warehouse, as it could be checked from now on."""
+    wh = Warehouse(spark, tables_dir)
+    return dq_config_suggestions(wh, wh.output("dq_config_suggestions"), mode="overwrite")
+
+
 DQ_TABLE_GATE_SQL = f"""
 WITH c AS ({DQ_CONFIG_CHECKS_SQL})
 SELECT "table", bool_and(passed) AS passed, count(*) FILTER (WHERE NOT passed) AS failed_checks
