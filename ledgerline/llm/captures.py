@@ -113,7 +113,8 @@ def archive(pages: DataFrame, folder: str, date: str | None = None) -> DataFrame
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests = [payload_digest(x.as_buffer()) for x in batch.column("html")]
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), pa.array(digests, pa.string())], ["page_id", "digest"])
+            columns = [batch.column("page_id"), batch.column("html_hash"), pa.array(digests, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["page_id", "html_hash", "digest"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream, offset = None, 0
@@ -135,10 +136,12 @@ def archive(pages: DataFrame, folder: str, date: str | None = None) -> DataFrame
             stream.close()
 
     texts = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    digests = stored(texts.mapInArrow(describe, "page_id long, digest string"), f"{folder}/digests")
+    # An id that repeats with other contents is another page, so the contents belong to the key.
+    texts = texts.withColumn("html_hash", F.xxhash64("html"))
+    digests = stored(texts.mapInArrow(describe, "page_id long, html_hash long, digest string"), f"{folder}/digests")
     repeated = digests.groupBy("digest").agg(F.max("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(repeated, "digest").where("page_id != first_id").select("page_id", "first_id").distinct()
-    planned = texts.join(revisits, "page_id", "left").withColumn("first_id", F.coalesce("first_id", "page_id"))
+    revisits = digests.join(repeated, "digest").where("page_id != first_id").select("page_id", "html_hash", "first_id").distinct()
+    planned = texts.join(revisits, ["page_id", "html_hash"], "left").withColumn("first_id", F.coalesce("first_id", "page_id"))
     return stored(planned.mapInArrow(write, "key string, file string, offset long, length long"), f"{folder}/places")
 
 
@@ -223,7 +226,8 @@ def archive_and_read(pages: DataFrame, with_payload: bool = True) -> DataFrame:
     an empty one, and other columns are ignored. One row per page comes back: ``page_id``,
     ``url``, ``record_type`` (response or revisit), ``refers_to`` (the ``page_id`` of the
     response, for revisits), ``payload_bytes``, ``payload_digest`` (SHA-1 in base32) and
-    ``payload`` (for responses). Pages without ``page_id`` are always responses.
+    ``payload`` (for responses). Pages without ``page_id`` are always responses, and pages that
+    share one are told apart by their contents.
     """
     folder = new_folder(pages.sparkSession, "captures")
     places = archive(pages, folder)

@@ -36,3 +36,9 @@ def test_empty_table_and_repeated_rows(spark):
     schema = "page_id long, url string, html string"
     assert archive_and_read(spark.createDataFrame([], schema)).count() == 0
     assert archive_and_read(spark.createDataFrame([(1, "a", "b"), (1, "a", "b")], schema)).count() == 2
+
+
+def test_ids_that_repeat_with_other_contents(spark):
+    pages = spark.createDataFrame([(1, "x", "A"), (1, "x", "B"), (9, "x", "A")], "page_id long, url string, html string")
+    found = sorted((r.page_id, r.record_type, r.refers_to or 0, bytes(r.payload or b"")) for r in archive_and_read(pages).collect())
+    assert found == [(1, "response", 0, b"B"), (1, "revisit", 9, b""), (9, "response", 0, b"A")]
