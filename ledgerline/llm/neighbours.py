@@ -149,8 +149,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10) -> DataFr
     Equal distances are in the order of ``vec_id``. A query gets fewer rows only if there are
     fewer others. Rows with a null id or vector, null or non-finite components, only zeros,
     or another length than most vectors have take no part. Equal vectors are searched for
-    once, and of their rows only the first ``k + 1`` can be results. Rows that repeat a
-    ``vec_id`` are others to each other's ids, not to their own. Other columns are ignored.
+    once, and of their rows only the first ``k + 1`` can be results. Rows that
+    repeat both id and vector count once; those with the id of another vector are rows of their
+    own, as queries and as results. Other columns are ignored.
     """
     spark, folder = vectors.sparkSession, new_folder(vectors.sparkSession, "neighbours")
     usable = "vec_id is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
@@ -158,12 +159,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10) -> DataFr
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), F.expr(is_query).alias("asks")
     )
     length = chosen.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    chosen = chosen.where(F.size("vector") == (length.n if length else 0)).dropDuplicates(["vec_id"])
-    chosen = chosen.withColumn("same", F.xxhash64("vector"))
+    chosen = chosen.where(F.size("vector") == (length.n if length else 0)).withColumn("same", F.xxhash64("vector"))
+    chosen = chosen.dropDuplicates(["vec_id", "same"])
     first = Window.partitionBy("same", "vector").orderBy("vec_id")
     indexed = stored(chosen.withColumn("copy", F.row_number().over(first)).where(F.col("copy") <= k + 1).drop("asks"), f"{folder}/vectors")
     asking = stored(chosen.where("asks").select("vec_id", "same", "vector"), f"{folder}/queries")
-    queries = asking.groupBy("same", "vector").agg(F.min("vec_id").alias("query"))
+    different = asking.select("same", "vector").distinct().withColumn("query", F.monotonically_increasing_id())
+    queries = stored(different, f"{folder}/different-queries")
     total, asked = indexed.count(), asking.count()
     parts = 1 << min(MOST_PARTS.bit_length() - 1, max(0, total // PART_SIZE).bit_length())
     sample = indexed.where("copy = 1").orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(SAMPLE).toArrow()
@@ -198,7 +200,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10) -> DataFr
     best = found.withColumn("n", F.row_number().over(by_query)).where(F.col("n") <= k + 1).drop("n")
     lists = best.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("score", "vec_id"))).alias("near"))
     answered = asking.join(queries, ["same", "vector"]).select("query", F.col("vec_id").alias("query_id")).join(lists, "query")
-    others = F.slice(F.filter("near", lambda x: x.vec_id != F.col("query_id")), 1, k)
+    others = F.slice(F.filter("near", lambda x: (x.vec_id != F.col("query_id")) | (x.score > 0)), 1, k)
     return answered.select("query_id", F.posexplode(others).alias("place", "found")).select(
         "query_id", (F.col("place") + 1).alias("rank"), F.col("found.vec_id").alias("vec_id"), F.col("found.score").alias("score")
     )

@@ -50,3 +50,10 @@ def test_few_rows(spark):
     assert search(spark, []) == {}
     assert search(spark, [(20, [1.0, 0.0], 1)]) == {}
     assert search(spark, [(20, [1.0, 0.0], 1), (3, [1.0, 1.0], 1)]) == {20: [(3, 1.0)]}
+
+
+def test_ids_that_repeat_with_other_vectors(spark):
+    rows = [(20, [1.0, 0.0], 1), (20, [4.0, 0.0], 1), (20, [4.0, 0.0], 1), (3, [2.0, 0.0], 1), (3, [7.0, 0.0], 1)]
+    found = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), "vec_id = 20").collect()
+    expected = [(20, 1, 3, 1.0), (20, 1, 3, 2.0), (20, 2, 20, 3.0), (20, 2, 3, 3.0), (20, 3, 20, 3.0), (20, 3, 3, 6.0)]
+    assert sorted(tuple(r) for r in found) == sorted(expected)
