@@ -49,7 +49,7 @@ def signatures(value: np.ndarray, edges: np.ndarray, slots: int = SLOTS) -> np.n
         order = np.tile(identity, (len(shingle), 1))
         row = np.arange(len(shingle))
         for rank in range(slots):
-            open_ = (won[low:high].max(axis=1) >> 24) > rank if rank else None
+            open_ = (won[low:high].max(axis=1) >> 24) >= rank if rank else None
             if open_ is not None:
                 row = row[open_[text[row] - low]]
                 if not len(row):
@@ -82,8 +82,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = band_keys(signatures(value, edges)).view(np.int64)
             bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1], keys.reshape(-1))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(size), pa.array(digest[0]), pa.array(digest[1]), bands],
-                ["doc_id", "n_shingles", "digest_a", "digest_b", "bands"],
+                [part.column("doc_id"), part.column("text_hash"), pa.array(size), pa.array(digest[0]), pa.array(digest[1]), bands],
+                ["doc_id", "text_hash", "n_shingles", "digest_a", "digest_b", "bands"],
             )
 
 
@@ -118,26 +118,26 @@ def links_within(sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> list
 
 def _verify(table: pa.Table, percent: int) -> pa.Table:
     """Links between the documents of one cell of a cluster, judged on their full sets."""
-    table = table.sort_by("doc_id").combine_chunks()
+    table = table.sort_by("node").combine_chunks()
     sets = []
     for batch in table.to_batches():
         for part in slices(batch):
             value, edges = shingle_sets(split_words(part.column("text")), SHINGLE_WORDS)
             sets += [value[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
     links = np.array(links_within(sets, percent), np.int64).reshape(-1, 2)
-    ids = table.column("doc_id").to_numpy()
+    ids = table.column("node").to_numpy()
     return pa.table({"a": pa.array(ids[links[:, 0]], pa.int64()), "b": pa.array(ids[links[:, 1]], pa.int64())})
 
 
 def candidate_clusters(classes: DataFrame) -> DataFrame:
-    """Clusters of classes that chains of equal bands connect: ``node``, ``component``.
+    """Clusters of classes (``node``, ``bands``) that chains of equal bands connect: ``node``, ``component``.
 
     In each bucket of equal bands the members are tied to its smallest one only, so a
     bucket of any size gives fewer links than it has members.
     """
-    keyed = classes.select("doc_id", F.explode("bands").alias("band"))
-    heads = keyed.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    return connected_components(keyed.join(heads, "band").where("doc_id != head").select("doc_id", "head").distinct())
+    keyed = classes.select("node", F.explode("bands").alias("band"))
+    heads = keyed.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
+    return connected_components(keyed.join(heads, "band").where("node != head").select("node", "head").distinct())
 
 
 def near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -156,33 +156,38 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> Dat
     """
     folder = new_folder(documents.sparkSession, "near-duplicates")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     signed = stored(
-        texts.mapInArrow(_sign, "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>"),
+        texts.mapInArrow(_sign, "doc_id long, text_hash long, n_shingles long, digest_a long, digest_b long, bands array<long>"),
         f"{folder}/signatures",
     )
     same_set = ["n_shingles", "digest_a", "digest_b"]
     usable = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = stored(usable.groupBy(same_set).agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands")), f"{folder}/classes")
-    clusters = candidate_clusters(classes.select(F.col("first_id").alias("doc_id"), "bands"))
-    sized = clusters.join(classes.select(F.col("first_id").alias("node"), "n_shingles"), "node")
+    # The first text of a class stands for it. Ids may repeat, so each class gets a number of its own.
+    first = F.min_by(F.struct("doc_id", "text_hash", "bands"), F.struct("doc_id", "text_hash")).alias("first")
+    classes = usable.groupBy(same_set).agg(first).select(*same_set, "first.*").withColumn("node", F.monotonically_increasing_id())
+    classes = stored(classes, f"{folder}/classes")
+    clusters = candidate_clusters(classes)
+    sized = clusters.join(classes.select("node", "n_shingles", "doc_id", "text_hash"), "node")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     members = (
         sized.join(blocks, "component")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(F.col("node").alias("doc_id"), "component", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("col"))
+        .select("doc_id", "text_hash", "node", "component", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("col"))
     )
     members = stored(members, f"{folder}/members")
     several = texts.where(may_hold(members.select("doc_id"))(F.col("doc_id")))
-    cells = several.join(members.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id", "component", "row", "col"])
+    cells = several.join(members.hint("shuffle_hash"), ["doc_id", "text_hash"]).dropDuplicates(["node", "row", "col"])
     links = cells.groupBy("component", "row", "col").applyInArrow(lambda cell: _verify(cell, percent), "a long, b long")
-    groups = connected_components(links)
-    label = F.coalesce("component", "first_id").alias("component_id")
-    labelled = classes.join(groups, classes.first_id == groups.node, "left").select(*same_set, label)
+    groups = stored(connected_components(links).join(classes.select("node", "doc_id"), "node"), f"{folder}/groups")
+    smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    grouped = groups.join(smallest, "component").select("node", "component_id")
+    labelled = classes.join(grouped, "node", "left").select(*same_set, F.coalesce("component_id", "doc_id").alias("component_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (
-        signed.drop("bands")
+        signed.drop("bands", "text_hash")
         .join(labelled, same_set, "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

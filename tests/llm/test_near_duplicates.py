@@ -82,3 +82,17 @@ def test_signatures_estimate_similarity():
     sets, edges = shingle_sets(split_words(pa.array([left, right])), 5)
     a, b = signatures(sets, edges)
     assert abs(np.mean(a == b) - 796 / 1196) < 0.15
+
+
+def test_ids_that_repeat_with_other_texts(spark):
+    texts = [" ".join(f"{letter}{k}" for k in range(60)) for letter in "ab"]
+    rows = [(5, texts[0]), (5, texts[1]), (7, texts[0] + " more"), (8, texts[1] + " more"), (9, "another text of its own")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(5, 5), (5, 5), (7, 5), (8, 5), (9, 9)]
+
+
+def test_signatures_do_not_depend_on_where_a_long_text_is_cut(monkeypatch):
+    sets, edges = shingle_sets(split_words(pa.array([" ".join(f"w{k}" for k in range(3000))])), 5)
+    whole = signatures(sets, edges)
+    monkeypatch.setattr("ledgerline.llm.near_duplicates._CHUNK", 100)
+    assert (signatures(sets, edges) == whole).all()
