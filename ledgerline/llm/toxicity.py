@@ -55,10 +55,11 @@ def segments(scores: np.ndarray, drift: float = DRIFT) -> list[tuple[int, int, f
     """All maximal scoring segments, as first word, last word and score.
 
     Words without a positive score all count ``-drift``. A segment is grown backwards over
-    earlier ones as long as that raises its score, so each word is looked at once.
+    earlier ones as long as that raises its score. Each one knows the nearest earlier segment
+    that starts lower, so what a search has passed over is not looked at again.
     """
-    # Each open segment: first word, last word, sum of all before it, sum up to its end.
-    found: list[tuple[int, int, float, float]] = []
+    # First word, last word, sum of all before it, sum up to its end, and where a lower start is.
+    found: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
     for place in np.flatnonzero(scores > 0).tolist():
         total -= drift * (place - at)
@@ -67,13 +68,13 @@ def segments(scores: np.ndarray, drift: float = DRIFT) -> list[tuple[int, int, f
         while True:
             k = len(found) - 1
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
             first, before = found[k][0], found[k][2]
             del found[k:]
-        found.append((first, last, before, total))
-    return [(a, b, up - low) for a, b, low, up in found]
+        found.append((first, last, before, total, k))
+    return [(a, b, up - low) for a, b, low, up, _ in found]
 
 
 def segments_by_text(words: Words, scores: np.ndarray) -> list[list[tuple[int, int, float]]]:

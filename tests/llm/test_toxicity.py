@@ -30,6 +30,13 @@ def made_up(draw, toxic):
     return " ".join(words)
 
 
+def test_segments_of_a_very_long_text_with_scattered_words():
+    # Each word alone is a segment here, and each starts lower than all before it.
+    scores = np.full(2_000_000, -1.0)
+    scores[::10] = 1.0
+    assert len(segments(scores, drift=0.5)) == 200_000
+
+
 def test_held_out_accuracy_and_odd_texts(spark):
     draw = random.Random(2)
     rows = [(k, made_up(draw, k % 5 == 0)) for k in range(1500)]
