@@ -19,6 +19,8 @@ from ledgerline.llm.storage import new_folder, stored
 
 #: Passes through the smallest source at most, where the largest is read once.
 MOST_PASSES = 3.0
+#: The same for a mix of a given entropy, which may need more.
+ENTROPY_PASSES = 100.0
 BLOCKS = 64
 _STEPS = 60
 
@@ -46,17 +48,18 @@ def find_power(tokens: np.ndarray, sources: np.ndarray, most_passes: float | Non
         every = (weight * sources).sum()
         return float(np.log2(every) - (sources * weight * power * share).sum() / every / np.log(2))
 
-    if least_entropy is not None:
-        return bisect(lambda power: entropy(power) >= least_entropy, toward=1.0)
-    return bisect(lambda power: float(np.exp(-(1 - power) * share.min())) <= most_passes, toward=0.0)
+    repeats = 0.0 if most_passes is None else bisect(lambda power: float(np.exp(-(1 - power) * share.min())) <= most_passes, toward=0.0)
+    if least_entropy is None:
+        return repeats
+    return max(repeats, bisect(lambda power: entropy(power) >= least_entropy, toward=1.0))
 
 
-def mix_sources(documents: DataFrame, most_passes: float | None = MOST_PASSES, least_entropy: float | None = None, budget: float | None = None, seed: int = 17) -> DataFrame:
+def mix_sources(documents: DataFrame, most_passes: float | None = None, least_entropy: float | None = None, budget: float | None = None, seed: int = 17) -> DataFrame:
     """Repeat documents so that sources reach their weights.
 
-    ``most_passes`` limits how often the smallest source is read; ``least_entropy`` (bits)
-    asks for a diverse mix instead, as near to the natural one as possible (with less
-    entropy available, the uniform mix). ``budget`` is the number of tokens of the mix. By
+    ``most_passes`` limits how often the smallest source is read (3 times, or 100 if an entropy is
+    given). The mix is as even as that allows, or with ``least_entropy`` (bits) as near to the
+    natural one as this entropy, or the most that can be had, allows. ``budget`` is the number of tokens of the mix. By
     default it is as large as it takes to read the largest source once, so every document
     comes at least once. A smaller budget takes a part of each source's last pass.
 
@@ -65,11 +68,14 @@ def mix_sources(documents: DataFrame, most_passes: float | None = MOST_PASSES, l
     weights. Tokens are words. Null is a source like others. Sources without any word have no
     weight and are passed through once. Rows may repeat.
     """
+    if most_passes is None:
+        most_passes = MOST_PASSES if least_entropy is None else ENTROPY_PASSES
     folder = new_folder(documents.sparkSession, "mixing")
     identity = F.xxhash64(F.col("doc_id"), F.octet_length("text"))
-    keyed = documents.drop("pass", "place").withColumns(
-        {"mix_words": F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)), "mix_id": identity}
-    )
+    # All columns travel in one, so that none can clash with those of the plan.
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.drop("pass", "place").columns]).alias("row")
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    keyed = documents.select(row, "source", words.alias("mix_words"), identity.alias("mix_id"))
     keyed = keyed.withColumn("mix_block", F.pmod(F.xxhash64("mix_id", F.lit(seed)), F.lit(BLOCKS)).cast("int"))
     by_block = stored(keyed.groupBy("source", "mix_block").agg(F.sum("mix_words").alias("words")), f"{folder}/blocks")
     by_source = by_block.groupBy("source").agg(F.sum("words").alias("tokens"))
@@ -98,4 +104,4 @@ def mix_sources(documents: DataFrame, most_passes: float | None = MOST_PASSES, l
     drawn = F.pmod(F.xxhash64("mix_id", "pass", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     mixed = keyed.join(plan, F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("mix_block") == F.col("mix_of"))).where(drawn < F.col("taken"))
     spread = F.least(F.col("place") + drawn / BLOCKS / F.greatest("passes", F.lit(1.0)), F.lit(1.0))
-    return mixed.withColumn("place", spread).drop("mix_words", "mix_id", "mix_block", "mix_source", "mix_of", "taken", "passes")
+    return mixed.select("row.*", "pass", spread.alias("place"))

@@ -13,7 +13,7 @@ different words around it, the windows of each such stretch are looked up one by
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.membership import may_hold
-from ledgerline.llm.storage import new_folder, stored
+from ledgerline.llm.storage import new_folder, stored, unused_name
 from ledgerline.llm.words import WHITE_SPACE, Words, mix, shingles, slices, split_words, text_bytes
 
 LINE_WORDS = 25
@@ -122,25 +122,29 @@ def _runs(repeats: list[dict]) -> list[tuple[int, int]]:
     return runs
 
 
-def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            words = split_words(part.column("text"))
-            raw, offsets = text_bytes(part.column("text"))
-            solid = ~np.isin(raw, WHITE_SPACE)
-            texts, removed = [], []
-            for k, repeats in enumerate(part.column("repeats").to_pylist()):
-                body, own = raw[offsets[k] : offsets[k + 1]], solid[offsets[k] : offsets[k + 1]]
-                begins = np.append(np.flatnonzero(own & ~np.append(False, own[:-1])), len(body))
-                kept, count = np.ones(len(body), bool), 0
-                for a, b in _runs(repeats):
-                    kept[begins[a] : begins[b]] = False
-                    count += b - a
-                texts.append(body[kept].tobytes().decode())
-                removed.append(count)
-            at = part.schema.names.index("text")
-            part = part.drop_columns(["repeats", "removed_words"]).set_column(at, "text", pa.array(texts, pa.string()))
-            yield part.append_column("removed_words", pa.array(removed, pa.int64()))
+def _delete(runs: str) -> Callable:
+    """Take the runs that the column ``runs`` lists out of ``text``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                raw, offsets = text_bytes(part.column("text"))
+                solid = ~np.isin(raw, WHITE_SPACE)
+                texts, removed = [], []
+                for k, repeats in enumerate(part.column(runs).to_pylist()):
+                    body, own = raw[offsets[k] : offsets[k + 1]], solid[offsets[k] : offsets[k + 1]]
+                    begins = np.append(np.flatnonzero(own & ~np.append(False, own[:-1])), len(body))
+                    kept, count = np.ones(len(body), bool), 0
+                    for a, b in _runs(repeats):
+                        kept[begins[a] : begins[b]] = False
+                        count += b - a
+                    texts.append(body[kept].tobytes().decode())
+                    removed.append(count)
+                at = part.schema.names.index("text")
+                part = part.drop_columns([runs, "removed_words"]).set_column(at, "text", pa.array(texts, pa.string()))
+                yield part.append_column("removed_words", pa.array(removed, pa.int64()))
+
+    return run
 
 
 def _first_places(places: DataFrame, *keys: str) -> DataFrame:
@@ -186,10 +190,9 @@ def remove_repeated_runs(documents: DataFrame) -> DataFrame:
     folder = new_folder(documents.sparkSession, "repeated-runs")
     documents = documents.withColumn("removed_words", F.lit(0).cast("long"))
     texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    repeats = find_repeats(texts, folder).withColumnRenamed("doc_id", "repeating_id")
-    touched = F.coalesce(may_hold(repeats.select("repeating_id"))(F.coalesce("doc_id", F.lit(0))), F.lit(False)) & F.col("text").isNotNull()
-    marked = documents.withColumn("touched", touched)
-    some = marked.where("touched").drop("touched").join(repeats.hint("shuffle_hash"), F.col("doc_id") == F.col("repeating_id"), "left")
-    some = some.drop("repeating_id").withColumn("repeats", F.coalesce("repeats", F.array().cast(repeats.schema["repeats"].dataType)))
-    schema = documents.schema
-    return marked.where("not touched").drop("touched").unionByName(some.mapInArrow(_delete, schema))
+    owner, runs = unused_name(documents, "repeating_id"), unused_name(documents, "repeats")
+    repeats = find_repeats(texts, folder).withColumnsRenamed({"doc_id": owner, "repeats": runs})
+    touched = F.coalesce(may_hold(repeats.select(owner))(F.coalesce("doc_id", F.lit(0))), F.lit(False)) & F.col("text").isNotNull()
+    some = documents.where(touched).join(repeats.hint("shuffle_hash"), F.col("doc_id") == F.col(owner), "left").drop(owner)
+    some = some.withColumn(runs, F.coalesce(runs, F.array().cast(repeats.schema[runs].dataType)))
+    return documents.where(~touched).unionByName(some.mapInArrow(_delete(runs), documents.schema))

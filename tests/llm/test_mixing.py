@@ -39,6 +39,14 @@ def test_power_limits():
     assert abs(find_power(tokens, sources, 10.0, None) - 0.5) < 1e-9
     assert find_power(tokens, sources, None, 0.0) == 1.0
     assert find_power(tokens, sources, None, 99.0) == 0.0
+    assert abs(find_power(tokens, sources, 10.0, 99.0) - 0.5) < 1e-9
+
+
+def test_columns_with_the_names_of_the_plan(spark):
+    names = ["taken", "passes", "mix_words", "mix_block", "row", "words"]
+    table = spark.createDataFrame([(*r[:3], *range(6)) for r in made_up()], f"doc_id long, text string, source string, {', '.join(n + ' int' for n in names)}")
+    found = mix_sources(table).collect()
+    assert len(found) > 5350 and {tuple(r[n] for n in names) for r in found} == {tuple(range(6))}
 
 
 def test_odd_tables(spark):

@@ -77,3 +77,10 @@ def test_bit_map_holds_all_keys(spark):
     test = may_hold(keys)
     found = {r.id for r in spark.range(3000).where(test(F.col("id"))).collect()}
     assert set(range(0, 3000, 3)) <= found and len(found) < 1100
+
+
+def test_columns_with_the_names_of_intermediate_ones(spark):
+    passage = " ".join(fresh(random.Random(9), 60))
+    table = spark.createDataFrame([(k, passage, 1, 2, 3) for k in range(3)], "doc_id long, text string, touched int, Repeats int, repeating_id int")
+    found = remove_repeated_runs(table).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == [(k, "" if k else passage, 1, 2, 3, 60 if k else 0) for k in range(3)]
