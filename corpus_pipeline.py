@@ -14,15 +14,16 @@ from ledgerline.llm.jobs import fitted_toxicity, vocabulary_path
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.repeated_runs import remove_repeated_runs
-from ledgerline.llm.storage import new_folder, stored
+from ledgerline.llm.storage import new_folder, stored, unused_name
 from ledgerline.llm.toxicity import REJECTED_FROM, with_toxicity
 from ledgerline.sources.tables import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose probability of being toxic is below the limit."""
-    scored = with_toxicity(docs, fitted_toxicity(spark, tables_dir), "toxic_probability")
-    return scored.where(F.col("toxic_probability") < REJECTED_FROM).select(*docs.columns)
+    probability = unused_name(docs, "toxic_probability")
+    scored = with_toxicity(docs, fitted_toxicity(spark, tables_dir), probability)
+    return scored.where(F.col(probability) < REJECTED_FROM).select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
