@@ -68,9 +68,14 @@ def latest_booking_date(ledger: DataFrame) -> _dt.date | None:
     return ledger.agg(F.max("transaction_date")).first()[0]
 
 
+def period_end(table: DataFrame, column: str = "transaction_date") -> _dt.date:
+    """Latest date of ``column``. Without rows it is today, so that a period up to it is an empty one."""
+    return table.agg(F.coalesce(F.max(column), F.current_date())).first()[0]
+
+
 def booking_year_period(ledger: DataFrame) -> tuple[_dt.date, _dt.date]:
     """Default period of the ledger jobs: 1 January of the latest booking year to the latest date."""
-    end = latest_booking_date(ledger)
+    end = period_end(ledger)
     return _dt.date(end.year, 1, 1), end
 
 
@@ -186,7 +191,7 @@ def documents_numbered_by_payee(
 def documents_numbered_by_payee_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse(spark, tables_dir)
     docs = wh.table("payment_docs")
-    end = docs.agg(F.max("document_date")).first()[0]
+    end = period_end(docs, "document_date")
     result = documents_numbered_by_payee(docs, _dt.date(end.year, 1, 1), end)
     return write_parquet(result, wh.output("documents_numbered_by_payee"), mode="overwrite")
 
@@ -724,7 +729,7 @@ SELECT * FROM ledger_txn WHERE transaction_date = (SELECT max(transaction_date)
 def parquet_day_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One booking day (the latest) read straight from the ledger's Parquet files."""
     wh = Warehouse(spark, tables_dir)
-    day = latest_booking_date(wh.table("ledger_txn"))
+    day = period_end(wh.table("ledger_txn"))
     return scan_ledger_day(spark, table_path(tables_dir, "ledger_txn"), day)
 
 
@@ -963,7 +968,7 @@ def idle_accounts_in_period(
 def idle_accounts_in_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts idle during the latest booking month."""
     wh = Warehouse(spark, tables_dir)
-    end = latest_booking_date(wh.table("ledger_txn"))
+    end = period_end(wh.table("ledger_txn"))
     return idle_accounts_in_period(wh.table("bank_accounts"), wh.table("ledger_txn"), end.replace(day=1), end)
 
 

@@ -72,7 +72,7 @@ def account_balance_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame
     ledger = wh.table("ledger_txn")
     latest = latest_booking_date(ledger)
     if latest is None:  # no legs: no year to close, no rows
-        return account_balance_as_of(ledger, wh.table("bank_accounts"), _dt.date(1, 12, 31)).where(F.lit(False))
+        return account_balance_as_of(ledger, wh.table("bank_accounts"), _dt.date(1900, 12, 31)).where(F.lit(False))
     return account_balance_as_of(ledger, wh.table("bank_accounts"), previous_year_end(latest))
 
 
