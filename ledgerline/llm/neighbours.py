@@ -166,9 +166,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10) -> DataFr
     asking = stored(chosen.where("asks").select("vec_id", "same", "vector"), f"{folder}/queries")
     different = asking.select("same", "vector").distinct().withColumn("query", F.monotonically_increasing_id())
     queries = stored(different, f"{folder}/different-queries")
-    total, asked = indexed.count(), asking.count()
+    total, several = indexed.agg(F.count("*"), F.count_if(F.col("copy") == 1)).first()
+    asked = asking.count()
     parts = 1 << min(MOST_PARTS.bit_length() - 1, max(0, total // PART_SIZE).bit_length())
-    sample = indexed.where("copy = 1").orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(SAMPLE).toArrow()
+    # Hashes below this bound leave about as many vectors as are wanted, so tasks send no more than that.
+    drawn, bound = F.xxhash64("vec_id", "same"), (1 << 63) - 1 if several <= SAMPLE else int((2 * SAMPLE / several - 1) * 2**63)
+    sample = indexed.where((F.col("copy") == 1) & (drawn <= bound)).orderBy(drawn, "vec_id").select("vector").limit(SAMPLE).toArrow()
     router, probes = learn(_matrix(sample.column("vector")), parts, k) if len(sample) else (None, 1)
     shared = spark.sparkContext.broadcast(router)
 
