@@ -8,6 +8,7 @@ as a test on the sample shows are needed. There, distances are computed exactly.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +31,9 @@ CELL_CANDIDATES, CELL_QUERIES = 20_000, 20_000
 def nearest(vectors: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` rows of ``vectors`` nearest to each query, in any order."""
     out = []
+    norms = (vectors**2).sum(axis=1)
     for at in range(0, len(queries), 512):
-        distance = (vectors**2).sum(axis=1) - 2 * queries[at : at + 512] @ vectors.T
+        distance = norms - 2 * queries[at : at + 512] @ vectors.T
         out.append(np.argpartition(distance, k - 1, axis=1)[:, :k])
     return np.concatenate(out)
 
@@ -171,8 +173,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10) -> DataFr
     parts = 1 << min(MOST_PARTS.bit_length() - 1, max(0, total // PART_SIZE).bit_length())
     # Hashes below this bound leave about as many vectors as are wanted, so tasks send no more than that.
     drawn, bound = F.xxhash64("vec_id", "same"), (1 << 63) - 1 if several <= SAMPLE else int((2 * SAMPLE / several - 1) * 2**63)
-    sample = indexed.where((F.col("copy") == 1) & (drawn <= bound)).orderBy(drawn, "vec_id").select("vector").limit(SAMPLE).toArrow()
-    router, probes = learn(_matrix(sample.column("vector")), parts, k) if len(sample) else (None, 1)
+    sample = indexed.where((F.col("copy") == 1) & (drawn <= bound)).orderBy(drawn, "vec_id").select("vector").limit(SAMPLE)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn = [_matrix(batch.column("vector")) for batch in batches if batch.num_rows]
+        if drawn:
+            yield pa.record_batch({"model": [pickle.dumps(learn(np.concatenate(drawn), parts, k))]})
+
+    model = sample.mapInArrow(fit, "model binary").first()
+    router, probes = pickle.loads(model.model) if model else (None, 1)
     shared = spark.sparkContext.broadcast(router)
 
     def route(most: int):
