@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import as_date
+from ledgerline.operators.versions import compare_versions
 from ledgerline.sources.files import write_parquet
 from ledgerline.sources.tables import Warehouse
 
@@ -45,6 +46,23 @@ def purchases_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_purchases(Warehouse(spark, tables_dir).table("retail_purchases"))
 
 
+TABLE_VERSION_COMPARISON_SQL = """
+WITH old AS (SELECT transaction_id, count(*) AS n, any_value(t) AS t FROM retail_purchases t GROUP BY transaction_id),
+new AS (
+  SELECT transaction_id, count(*) AS n, any_value(t) AS t
+  FROM (SELECT DISTINCT * REPLACE (coalesce(amount, 0) AS amount) FROM retail_purchases) t GROUP BY transaction_id)
+SELECT transaction_id, old.n AS old_rows, new.n AS new_rows,
+       CASE WHEN old.t.amount IS DISTINCT FROM new.t.amount THEN ['amount'] ELSE [] END AS changed_columns
+FROM old JOIN new USING (transaction_id) WHERE old_rows <> new_rows OR len(changed_columns) > 0
+"""
+
+
+def table_version_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What cleaning changes in the purchase feed, by transaction."""
+    purchases = Warehouse(spark, tables_dir).table("retail_purchases")
+    return compare_versions(purchases, cleaned_purchases(purchases), "transaction_id")
+
+
 def _spend_by(purchases: DataFrame, shoppers: DataFrame, attribute: str) -> DataFrame:
     """Total, count and mean of cleaned purchases per (customer, attribute).
 
