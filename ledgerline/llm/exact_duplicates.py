@@ -24,23 +24,23 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import new_folder, stored
 from ledgerline.llm.words import slices
 
-#: Bytes of text that a bucket may hold before it is split.
-BUCKET_BYTES = 4 << 20
+#: Bytes of text that a bucket may hold before it is split. Very large inputs get larger
+#: buckets, so that there are never more than about 2**MOST_BITS and the directory stays small.
+BUCKET_BYTES, MOST_BITS = 4 << 20, 17
 #: Bits by which the counted hash ranges are finer than buckets of even size.
 SPARE_BITS = 4
 
 ENTRY = "bucket long, hash long, text string, text_sha256 string, keep_id long, copies long"
 
 
-def build_directory(sizes: dict[int, int], bits: int, most: int = BUCKET_BYTES) -> np.ndarray:
-    """Bucket of every hash prefix, built by splitting overfull buckets.
+def build_directory(prefixes: np.ndarray, sizes: np.ndarray, bits: int, most: int) -> np.ndarray:
+    """Bucket of every hash prefix, built by splitting buckets of more than ``most`` bytes.
 
-    ``sizes`` has the bytes of each ``bits``-bit prefix. The result has 2**depth entries,
+    ``sizes`` has the bytes of each of the ``prefixes``, which have ``bits`` bits. The result has 2**depth entries,
     where depth is the number of leading hash bits that the directory looks at.
     """
     weight = np.zeros(1 << bits, np.int64)
-    for prefix, size in sizes.items():
-        weight[prefix] += size
+    weight[prefixes] = sizes
     total = np.append(0, np.cumsum(weight))
     depth, directory, local = 0, np.zeros(1, np.int64), [0]
     todo = [(0, 0, 1 << bits)]
@@ -148,14 +148,15 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = stored(texts.mapInArrow(_describe, "doc_id long, hash long, text_sha256 string, size long"), f"{folder}/rows")
     total = rows.agg(F.sum("size")).first()[0] or 0
-    bits = int(total // BUCKET_BYTES).bit_length() + SPARE_BITS
+    most = max(BUCKET_BYTES, total >> MOST_BITS)
+    bits = int(total // most).bit_length() + SPARE_BITS
     prefix = F.shiftrightunsigned("hash", 64 - bits)
     distinct = rows.groupBy("hash", "text_sha256").agg(F.first("size").alias("size"))
-    sizes = {r.prefix: r.size for r in distinct.groupBy(prefix.alias("prefix")).agg(F.sum("size").alias("size")).collect()}
-    directory = build_directory(sizes, bits)
+    sizes = distinct.groupBy(prefix.alias("prefix")).agg(F.sum("size").alias("size")).toArrow()
+    directory = build_directory(sizes.column("prefix").to_numpy(), sizes.column("size").to_numpy(), bits, most)
     entries = texts.mapInArrow(_entries(directory, len(directory).bit_length() - 1), ENTRY)
     owners = int(directory.max()) + 1
-    sent = entries.repartition(min(owners, 10_000), "bucket").sortWithinPartitions("bucket", "hash")
+    sent = entries.repartition(min(owners, 10_000 + (total >> 30)), "bucket").sortWithinPartitions("bucket", "hash")
     index = stored(sent.mapInArrow(_own, ENTRY), f"{folder}/index").select("text_sha256", "keep_id", F.col("copies").alias("group_size"))
     return rows.join(index, "text_sha256").select(
         "doc_id",

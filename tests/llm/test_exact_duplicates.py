@@ -32,12 +32,22 @@ def test_many_buckets(spark, monkeypatch):
     assert sorted(map(tuple, exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str) == expected(rows)
 
 
+def test_directory_stays_small_for_large_inputs(spark, monkeypatch):
+    monkeypatch.setattr("ledgerline.llm.exact_duplicates.BUCKET_BYTES", 10)
+    monkeypatch.setattr("ledgerline.llm.exact_duplicates.MOST_BITS", 3)
+    built = []
+    monkeypatch.setattr("ledgerline.llm.exact_duplicates.build_directory", lambda *a: built.append(build_directory(*a)) or built[0])
+    rows = [(k, f"some text {k % 501}") for k in range(2000)]
+    assert sorted(map(tuple, exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str) == expected(rows)
+    assert 1 < len(built[0]) <= 1 << (3 + 1 + 4)
+
+
 def test_empty_table(spark):
     assert exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
 def test_directory_splits_only_overfull_buckets():
-    directory = build_directory({0: 900, 1: 900, 6: 10, 15: 10}, bits=4, most=1000)
+    directory = build_directory(np.array([0, 1, 6, 15]), np.array([900, 900, 10, 10]), bits=4, most=1000)
     assert len(directory) == 16 and directory[0] != directory[1]
     assert len(set(directory[8:])) == 1
-    assert np.array_equal(build_directory({3: 10}, bits=4, most=1000), [0])
+    assert np.array_equal(build_directory(np.array([3]), np.array([10]), bits=4, most=1000), [0])
