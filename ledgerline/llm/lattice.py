@@ -350,7 +350,7 @@ def score_documents(documents: DataFrame, held_out: str, vocabulary_file: str) -
         kind = F.when(F.col("lang") == row.lang, k).otherwise(kind)
     texts = texts.withColumn("class", F.when(F.col("held_out"), -1).otherwise(kind).cast("int"))
     spread = F.xxhash64("doc_id", F.octet_length("text"), F.substring("text", 1, 50))
-    texts = texts.withColumn("block", F.pmod(spread, F.lit(blocks)).cast("int")).drop("lang").repartition(blocks, "block")
+    texts = texts.withColumn("block", F.pmod(spread, F.lit(blocks)).cast("int")).drop("lang").repartitionById(blocks, "block")
 
     n = [f"n{k}" for k in range(classes)]
     counted = texts.select("text", "block", "class").mapInArrow(_count_words(classes), "block int, word binary, " + ", ".join(f"{c} long" for c in n))
@@ -365,5 +365,6 @@ def score_documents(documents: DataFrame, held_out: str, vocabulary_file: str) -
     pieces = spark.sparkContext.broadcast(fit_pieces(trained, names, classes))
     columns = "block int, key long, seen long, " + ", ".join(f"p{k} double" for k in range(classes))
     looked_up = dictionary.mapInArrow(_look_up(pieces, tokens, list(figures[1 + classes :])), columns)
+    looked_up = looked_up.repartitionById(blocks, "block")  # one block per task, as the texts are
     score = _score(tokens, figures[0], documents_of)
     return texts.drop("class").groupBy("block").cogroup(looked_up.groupBy("block")).applyInArrow(lambda a, b: score(a, b), SCORES)
