@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import net_flow, side_sum, utc_date
+from ledgerline.operators.spreading import spread_rows
 from ledgerline.sources.files import write_parquet
 from ledgerline.sources.tables import Warehouse
 
@@ -36,6 +37,10 @@ def account_feature_history(ledger: DataFrame, days_back: int = 90) -> DataFrame
     A snapshot's legs have at most ``days_back`` + 1 dates. These are listed for each snapshot, so
     legs meet their snapshots by equal dates instead of in a search over ranges. The list grows
     with the months of the calendar only, never with the legs: it is broadcast.
+
+    A leg counts in several snapshots, and most accounts have few legs in each. The sums that a
+    task holds thus take more memory than its legs, so tasks get a bounded number of legs, those
+    of one account and month together.
     """
     legs = ledger.select(
         "account_id_int",
@@ -48,7 +53,8 @@ def account_feature_history(ledger: DataFrame, days_back: int = 90) -> DataFrame
     snapshots = legs.groupBy("known_from").agg(latest.alias("latest"))
     dates = F.explode(F.sequence(F.date_sub("latest", days_back), "latest"))
     covered = snapshots.select(F.col("known_from").alias("snapshot_date"), dates.alias("transaction_date"))
-    known = legs.join(F.broadcast(covered), "transaction_date").where(F.col("known_from") <= F.col("snapshot_date"))
+    spread = spread_rows(legs, "account_id_int", F.trunc("transaction_date", "month"))
+    known = spread.join(F.broadcast(covered), "transaction_date").where(F.col("known_from") <= F.col("snapshot_date"))
     return known.groupBy("snapshot_date", "account_id_int").agg(
         net_flow().alias("balance"),
         F.count("*").alias("tx_count"),
