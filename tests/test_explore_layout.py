@@ -205,3 +205,15 @@ def test_layout_counts_files_without_rows(spark, tmp_path):
     path = str(tmp_path / "empty")
     spark.range(0).coalesce(1).write.parquet(path)
     assert file_layout(spark, path).first()[:2] == (1, 0)
+
+
+def test_compaction_keeps_the_rows_of_a_file_together(spark, tmp_path):
+    from ledgerline.sources.files import compact_parquet
+
+    src, dst = str(tmp_path / "many"), str(tmp_path / "few")
+    spark.range(0, 8000, 1, 8).withColumn("part", F.spark_partition_id()).write.parquet(src)
+    size = sum(f.stat().st_size for f in (tmp_path / "many").glob("*.parquet"))
+    out = compact_parquet(spark, src, dst, target_file_bytes=-(-size // 2))
+    files = out.groupBy("part").agg(F.count_distinct("_metadata.file_path").alias("files"), F.count("*").alias("n"))
+    assert [tuple(r) for r in files.orderBy("part").collect()] == [(part, 1, 1000) for part in range(8)]
+    assert len(list((tmp_path / "few").glob("*.parquet"))) == 2
