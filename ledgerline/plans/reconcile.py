@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import money, month_key, normalized_name, side_sum, signed_amount, utc_date
 from ledgerline.operators.joins import filter_by_keys
+from ledgerline.operators.spreading import spread_rows
 from ledgerline.sources.tables import Warehouse
 
 LEDGER_ORPHAN_LEGS_SQL = """
@@ -166,10 +167,12 @@ def month_close_restatement(ledger: DataFrame, close_days: int = CLOSE_DAYS) ->
     a leg that arrived after the close are returned.
 
     Legs are gathered by their id first, which spreads them evenly however busy an account is;
-    sums per account and month are then built where the legs are.
+    sums per account and month are then built where the legs are. Nearly every leg has an id of
+    its own to be held in memory, so partitions have a bounded number of legs.
     """
     same = {"account_id_int": "account_id_int", "transaction_date": "day", "transaction_amount": "amount", "transaction_sign": "sign"}
-    legs = ledger.groupBy("transaction_id_int").agg(
+    delivered = spread_rows(ledger.select("transaction_id_int", "loaded_at", *same), "transaction_id_int")
+    legs = delivered.groupBy("transaction_id_int").agg(
         F.min("loaded_at").alias("arrived"), *[F.any_value(c).alias(name) for c, name in same.items()]
     )
     late = utc_date("arrived") > F.date_add(F.last_day("day"), close_days)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.spreading import spread_rows
-from ledgerline.plans import history
+from ledgerline.plans import history, reconcile
 from ledgerline.sources.tables import read_table
 from tests.oracle import assert_same_rows, data_dir
 
@@ -18,6 +18,7 @@ def test_more_rows_take_more_partitions(spark):
 
 JOBS = [
     (history, history.account_feature_history_job, history.ACCOUNT_FEATURE_HISTORY_SQL),
+    (reconcile, reconcile.month_close_restatement_job, reconcile.MONTH_CLOSE_RESTATEMENT_SQL),
 ]
 
 
