@@ -70,13 +70,11 @@ def document_balance_check(ledger: DataFrame, docs: DataFrame) -> DataFrame:
     The legs are hash-partitioned by document once; removing repeated legs, the distinct
     leg count and the per-document sums all group by the document (plus more keys), so
     they run inside those partitions without another shuffle. A document has two legs,
-    so no partition is hot.
+    so no partition is hot. Each of these steps holds the partition's keys in memory, so
+    partitions have a bounded number of legs.
     """
-    legs = (
-        ledger.select("document_id_int", "transaction_id_int", "transaction_amount", "transaction_sign")
-        .repartition("document_id_int")
-        .dropDuplicates()
-    )
+    legs = ledger.select("document_id_int", "transaction_id_int", "transaction_amount", "transaction_sign")
+    legs = spread_rows(legs, "document_id_int").dropDuplicates()
     per_doc = legs.groupBy("document_id_int").agg(
         F.count_distinct("transaction_id_int").alias("legs"),
         money(F.sum(signed_amount())).alias("net"),

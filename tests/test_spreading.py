@@ -19,6 +19,7 @@ def test_more_rows_take_more_partitions(spark):
 JOBS = [
     (history, history.account_feature_history_job, history.ACCOUNT_FEATURE_HISTORY_SQL),
     (reconcile, reconcile.month_close_restatement_job, reconcile.MONTH_CLOSE_RESTATEMENT_SQL),
+    (reconcile, reconcile.document_balance_check_job, reconcile.DOCUMENT_BALANCE_CHECK_SQL),
 ]
 
 
